@@ -12,8 +12,9 @@ ranking, because stored tables keep no order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketflow.operators import kpis, silver, star
+from basketflow.operators import behaviour, kpis, quality, silver, star
 from basketflow.operators.ranking import sort_by_measure
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table
@@ -222,3 +223,274 @@ def kpi_scalar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven scalar KPIs as (metric, value) rows."""
     m = _layers(spark, data_dir)
     return kpis.scalar_kpi_summary(m.fact, m.dim_customers, m.silver_orders)
+
+
+# Quality checks
+
+
+def _silver_by_short_name(m: Medallion) -> dict[str, DataFrame]:
+    return {
+        "aisles": m.silver_aisles,
+        "departments": m.silver_departments,
+        "order_lines": m.silver_order_lines,
+        "orders": m.silver_orders,
+        "products": m.silver_products,
+    }
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def null_profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row totals and non-null counts of the checked columns of each silver table."""
+    m = _layers(spark, data_dir)
+    tables = _silver_by_short_name(m)
+    return _union_all(
+        [quality.null_profile(tables[t], quality.NULL_CHECKED_COLUMNS[t], f"silver_{t}") for t in quality.CHECK_ORDER]
+    )
+
+
+def duplicate_keys_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values occurring more than once in each silver table."""
+    m = _layers(spark, data_dir)
+    tables = _silver_by_short_name(m)
+    return _union_all(
+        [quality.duplicate_key_report(tables[t], quality.KEY_COLUMNS[t], f"silver_{t}") for t in quality.CHECK_ORDER]
+    )
+
+
+def reorder_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of the reorder flag in clean lines, NULL included."""
+    return quality.distinct_values(_layers(spark, data_dir).silver_order_lines, "reordered")
+
+
+def _reconciliation(m: Medallion) -> DataFrame:
+    raw = m.raw
+    return _union_all(
+        [
+            quality.row_count_pair(raw.aisles, silver.keeps_aisle(), None, "aisles"),
+            quality.row_count_pair(raw.departments, silver.keeps_department(), None, "departments"),
+            quality.row_count_pair(raw.order_lines, silver.keeps_line(), None, "order_lines"),
+            quality.row_count_pair(raw.shop_orders, silver.keeps_order(), silver.is_prior(), "orders"),
+            quality.row_count_pair(raw.products, silver.keeps_product(), None, "products"),
+        ]
+    )
+
+
+def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and silver row counts side by side for the five cleaned tables."""
+    return _reconciliation(_layers(spark, data_dir))
+
+
+def orphan_products_missing_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean products whose aisle id matches no clean aisle."""
+    m = _layers(spark, data_dir)
+    return quality.orphans(m.silver_products, m.silver_aisles, "aisle_id").select(
+        "product_id", "product_name", "aisle_id"
+    )
+
+
+def _orphan_counts(m: Medallion) -> DataFrame:
+    return quality.reference_orphan_counts(m.silver_products, m.silver_aisles, m.silver_departments)
+
+
+def orphan_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean products whose aisle, or department, matches no clean row."""
+    return _orphan_counts(_layers(spark, data_dir))
+
+
+def order_lines_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines whose order id matches no clean prior order."""
+    m = _layers(spark, data_dir)
+    return quality.orphans(m.silver_order_lines, m.silver_orders, "order_id")
+
+
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean prior orders with no clean line."""
+    m = _layers(spark, data_dir)
+    return quality.orphans(m.silver_orders, m.silver_order_lines, "order_id").select(
+        "order_id", "user_id", "order_number"
+    )
+
+
+def product_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids carrying more than one distinct name."""
+    return quality.conflicting_names(_layers(spark, data_dir).silver_products)
+
+
+def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names shared by more than one product id."""
+    return quality.name_collisions(_layers(spark, data_dir).silver_products)
+
+
+def order_number_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose order numbers are not exactly 1..n, each once."""
+    return quality.sequence_gaps(_layers(spark, data_dir).silver_orders)
+
+
+def catalogue_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue names with surrounding blanks or colliding after trimming and lower-casing."""
+    m = _layers(spark, data_dir)
+    return _union_all(
+        [
+            quality.text_anomalies(m.silver_aisles, "aisles", "aisle"),
+            quality.text_anomalies(m.silver_departments, "departments", "department"),
+            quality.text_anomalies(m.silver_products, "products", "product_name"),
+        ]
+    )
+
+
+def quality_summary(m: Medallion) -> DataFrame:
+    """All silver checks as (check_table, check_name, value) rows."""
+    tables = _silver_by_short_name(m)
+    parts = []
+    for t in quality.CHECK_ORDER:
+        df = tables[t]
+        cols = quality.NULL_CHECKED_COLUMNS[t]
+        counts = df.agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            *[(F.count(F.lit(1)) - F.count(F.col(c))).alias(f"null_{c}") for c in cols],
+        )
+        parts.append(counts.unpivot([], counts.columns, "check_name", "value").withColumn("check_table", F.lit(t)))
+        dups = quality.duplicate_keys(df, quality.KEY_COLUMNS[t]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        parts.append(dups.unpivot([], ["duplicate_keys"], "check_name", "value").withColumn("check_table", F.lit(t)))
+    recon = _reconciliation(m)
+    parts.append(
+        recon.unpivot(["table_name"], ["bronze_count", "silver_count"], "check_name", "value").withColumnRenamed(
+            "table_name", "check_table"
+        )
+    )
+    flags = quality.distinct_values(m.silver_order_lines, "reordered").agg(
+        F.count(F.lit(1)).alias("reorder_flag_values")
+    )
+    parts.append(
+        flags.unpivot([], ["reorder_flag_values"], "check_name", "value").withColumn("check_table", F.lit("order_lines"))
+    )
+    invalid = quality.orphan_count(m.silver_products, m.silver_aisles, "aisle_id", "invalid_aisles")
+    parts.append(
+        invalid.unpivot([], ["invalid_aisles"], "check_name", "value").withColumn("check_table", F.lit("products"))
+    )
+    unioned = _union_all([p.select("check_table", "check_name", F.col("value").cast("long").alias("value")) for p in parts])
+    return unioned
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver-layer check as one (check_table, check_name, value) row."""
+    return quality_summary(_layers(spark, data_dir))
+
+
+# Catalogue and behaviour analytics
+
+
+def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean products that appear in no clean order line."""
+    m = _layers(spark, data_dir)
+    return behaviour.products_never_ordered(m.silver_products, m.silver_order_lines)
+
+
+def department_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and reorder rate per department."""
+    m = _layers(spark, data_dir)
+    return behaviour.reorder_rates_by_product_attribute(m.fact, m.dim_products, "department_name")
+
+
+def aisle_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and reorder rate per aisle."""
+    m = _layers(spark, data_dir)
+    return behaviour.reorder_rates_by_product_attribute(m.fact, m.dim_products, "aisle_name")
+
+
+def product_reorder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product id: lines, distinct orders and customers, reorder rate, mean cart position."""
+    return behaviour.product_reorder_stats(_layers(spark, data_dir).fact)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size."""
+    return behaviour.basket_size_distribution(_layers(spark, data_dir).fact)
+
+
+def day_hour_order_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per weekday label and hour."""
+    return behaviour.day_hour_heatmap(_layers(spark, data_dir).fact)
+
+
+def segment_behaviour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer segment: customers, active customers, lines and reorder rate."""
+    m = _layers(spark, data_dir)
+    return behaviour.segment_behaviour(m.fact, m.dim_customers)
+
+
+def first_in_cart_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 product names most often first in the basket."""
+    m = _layers(spark, data_dir)
+    return behaviour.first_in_cart(m.fact, m.dim_products)
+
+
+def customer_reorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active customer: orders, lines, basket size, reorder rate and mean gap."""
+    m = _layers(spark, data_dir)
+    return behaviour.customer_reorder_profile(m.fact, m.silver_orders)
+
+
+def customer_tenure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: distinct clean prior orders and total days spanned by their gaps."""
+    return behaviour.customer_tenure(_layers(spark, data_dir).silver_orders)
+
+
+def department_aisle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per department and aisle with department subtotals and a grand total."""
+    m = _layers(spark, data_dir)
+    return behaviour.department_aisle_rollup(m.fact, m.dim_products)
+
+
+def department_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's share of each hour's lines."""
+    m = _layers(spark, data_dir)
+    return behaviour.department_share_by_hour(m.fact, m.dim_products)
+
+
+def reorder_cycle_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per customer segment and reorder-cycle bucket."""
+    m = _layers(spark, data_dir)
+    return behaviour.reorder_cycle_by_segment(m.fact, m.dim_customers)
+
+
+def user_favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active customer's three most bought products."""
+    return behaviour.user_favourites(_layers(spark, data_dir).fact)
+
+
+def order_number_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers reaching each order count."""
+    return behaviour.retention_curve(_layers(spark, data_dir).dim_customers)
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate by position in the basket."""
+    return behaviour.reorder_rate_by(_layers(spark, data_dir).fact, "add_to_cart_order")
+
+
+def reorder_rate_by_days_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate by days since the customer's previous order."""
+    return behaviour.reorder_rate_by(_layers(spark, data_dir).fact, "days_since_prior_order")
+
+
+def reorder_rate_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate and distinct orders by the order's sequence number."""
+    return behaviour.reorder_rate_by(_layers(spark, data_dir).fact, "order_number", with_orders=True)
+
+
+def top_products_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five product names with the most lines in each department."""
+    m = _layers(spark, data_dir)
+    return behaviour.top_products_per_department(m.fact, m.dim_products)
+
+
+def order_reorder_share_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per share of reordered lines, in tenths."""
+    return behaviour.order_reorder_share_distribution(_layers(spark, data_dir).fact)
