@@ -14,10 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import behaviour, kpis, quality, silver, star
+from basketflow.operators import behaviour, kpis, quality, reconcile, sampling, silver, star
+from basketflow.plans import jobs
 from basketflow.operators.ranking import sort_by_measure
+from basketflow.plans.checks import (
+    orphan_counts,
+    quality_summary,
+    reconciliation,
+    silver_by_short_name,
+    union_all,
+)
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table
+from basketflow.sources.export import read_exported
+from basketflow.sources.locations import source_tag, work_dir
+from basketflow.sources.raw import load_sources
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Medallion:
@@ -228,28 +239,11 @@ def kpi_scalar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality checks
 
 
-def _silver_by_short_name(m: Medallion) -> dict[str, DataFrame]:
-    return {
-        "aisles": m.silver_aisles,
-        "departments": m.silver_departments,
-        "order_lines": m.silver_order_lines,
-        "orders": m.silver_orders,
-        "products": m.silver_products,
-    }
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def null_profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row totals and non-null counts of the checked columns of each silver table."""
     m = _layers(spark, data_dir)
-    tables = _silver_by_short_name(m)
-    return _union_all(
+    tables = silver_by_short_name(m)
+    return union_all(
         [quality.null_profile(tables[t], quality.NULL_CHECKED_COLUMNS[t], f"silver_{t}") for t in quality.CHECK_ORDER]
     )
 
@@ -257,8 +251,8 @@ def null_profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values occurring more than once in each silver table."""
     m = _layers(spark, data_dir)
-    tables = _silver_by_short_name(m)
-    return _union_all(
+    tables = silver_by_short_name(m)
+    return union_all(
         [quality.duplicate_key_report(tables[t], quality.KEY_COLUMNS[t], f"silver_{t}") for t in quality.CHECK_ORDER]
     )
 
@@ -268,22 +262,9 @@ def reorder_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.distinct_values(_layers(spark, data_dir).silver_order_lines, "reordered")
 
 
-def _reconciliation(m: Medallion) -> DataFrame:
-    raw = m.raw
-    return _union_all(
-        [
-            quality.row_count_pair(raw.aisles, silver.keeps_aisle(), None, "aisles"),
-            quality.row_count_pair(raw.departments, silver.keeps_department(), None, "departments"),
-            quality.row_count_pair(raw.order_lines, silver.keeps_line(), None, "order_lines"),
-            quality.row_count_pair(raw.shop_orders, silver.keeps_order(), silver.is_prior(), "orders"),
-            quality.row_count_pair(raw.products, silver.keeps_product(), None, "products"),
-        ]
-    )
-
-
-def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_countreconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and silver row counts side by side for the five cleaned tables."""
-    return _reconciliation(_layers(spark, data_dir))
+    return reconciliation(_layers(spark, data_dir))
 
 
 def orphan_products_missing_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,13 +275,9 @@ def orphan_products_missing_aisle(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _orphan_counts(m: Medallion) -> DataFrame:
-    return quality.reference_orphan_counts(m.silver_products, m.silver_aisles, m.silver_departments)
-
-
 def orphan_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean products whose aisle, or department, matches no clean row."""
-    return _orphan_counts(_layers(spark, data_dir))
+    return orphan_counts(_layers(spark, data_dir))
 
 
 def order_lines_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +312,7 @@ def order_number_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue names with surrounding blanks or colliding after trimming and lower-casing."""
     m = _layers(spark, data_dir)
-    return _union_all(
+    return union_all(
         [
             quality.text_anomalies(m.silver_aisles, "aisles", "aisle"),
             quality.text_anomalies(m.silver_departments, "departments", "department"),
@@ -344,40 +321,6 @@ def catalogue_text_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_summary(m: Medallion) -> DataFrame:
-    """All silver checks as (check_table, check_name, value) rows."""
-    tables = _silver_by_short_name(m)
-    parts = []
-    for t in quality.CHECK_ORDER:
-        df = tables[t]
-        cols = quality.NULL_CHECKED_COLUMNS[t]
-        counts = df.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            *[(F.count(F.lit(1)) - F.count(F.col(c))).alias(f"null_{c}") for c in cols],
-        )
-        parts.append(counts.unpivot([], counts.columns, "check_name", "value").withColumn("check_table", F.lit(t)))
-        dups = quality.duplicate_keys(df, quality.KEY_COLUMNS[t]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
-        parts.append(dups.unpivot([], ["duplicate_keys"], "check_name", "value").withColumn("check_table", F.lit(t)))
-    recon = _reconciliation(m)
-    parts.append(
-        recon.unpivot(["table_name"], ["bronze_count", "silver_count"], "check_name", "value").withColumnRenamed(
-            "table_name", "check_table"
-        )
-    )
-    flags = quality.distinct_values(m.silver_order_lines, "reordered").agg(
-        F.count(F.lit(1)).alias("reorder_flag_values")
-    )
-    parts.append(
-        flags.unpivot([], ["reorder_flag_values"], "check_name", "value").withColumn("check_table", F.lit("order_lines"))
-    )
-    invalid = quality.orphan_count(m.silver_products, m.silver_aisles, "aisle_id", "invalid_aisles")
-    parts.append(
-        invalid.unpivot([], ["invalid_aisles"], "check_name", "value").withColumn("check_table", F.lit("products"))
-    )
-    unioned = _union_all([p.select("check_table", "check_name", F.col("value").cast("long").alias("value")) for p in parts])
-    return unioned
-
-
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver-layer check as one (check_table, check_name, value) row."""
     return quality_summary(_layers(spark, data_dir))
@@ -494,3 +437,71 @@ def top_products_per_department(spark: SparkSession, data_dir: str) -> DataFrame
 def order_reorder_share_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per share of reordered lines, in tenths."""
     return behaviour.order_reorder_share_distribution(_layers(spark, data_dir).fact)
+
+
+# Sampling and validation
+
+
+def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 5,000 customers from the customer dimension."""
+    return sampling.sample_customers(_layers(spark, data_dir).dim_customers)
+
+
+def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact line of the sampled customers with attributes, stored as the sample table."""
+    m = _layers(spark, data_dir)
+    sample = sampling.validation_sample(m.fact, m.dim_customers, m.dim_products)
+    return _publish(sample, jobs.SAMPLE_TABLE)
+
+
+def reconcile_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed scalar KPIs against the hand-typed expected summary."""
+    m = _layers(spark, data_dir)
+    actual = kpis.scalar_kpi_summary(m.fact, m.dim_customers, m.silver_orders)
+    return reconcile.reconcile_kpis(actual, m.raw.kpi_expected)
+
+
+# Pipeline jobs
+
+
+def ingest_bronze_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw sources unchanged as bronze tables and report row counts."""
+    return jobs.ingest_bronze(spark, load_sources(spark, data_dir))
+
+
+def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the five silver tables and report row counts."""
+    return jobs.build_silver(spark, load_sources(spark, data_dir))
+
+
+def build_gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the fact and the product and customer dimensions."""
+    return jobs.build_star(spark, _layers(spark, data_dir).silver_tables())
+
+
+def build_gold_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, then compute and store the thirteen KPI tables from it."""
+    m = _layers(spark, data_dir)
+    jobs.build_star(spark, m.silver_tables())
+    gold = jobs.stored_star(spark)
+    gold = jobs.Star(gold.fact, gold.products, gold.customers, m.silver_orders)
+    return jobs.build_kpis(spark, gold)
+
+
+def full_refresh_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every layer, checks and the sample in one database; report each table."""
+    return jobs.full_refresh(spark, load_sources(spark, data_dir), jobs.DEFAULT_DATABASE)
+
+
+def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sample and KPI tables as CSV folders; return the sample read back."""
+    m = _layers(spark, data_dir)
+    jobs.build_star(spark, m.silver_tables())
+    gold = jobs.stored_star(spark)
+    gold = jobs.Star(gold.fact, gold.products, gold.customers, m.silver_orders)
+    jobs.build_kpis(spark, gold)
+    jobs.build_sample(spark, gold)
+    out_dir = work_dir(spark, "exports", source_tag(data_dir))
+    written = jobs.export_for_validation(spark, out_dir)
+    sample_schema = spark.table(jobs.SAMPLE_TABLE).schema
+    return read_exported(spark, written[jobs.SAMPLE_TABLE], sample_schema)
