@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import behaviour, kpis, quality, reconcile, sampling, silver, star
+from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
 from basketflow.plans import jobs
 from basketflow.operators.ranking import sort_by_measure
 from basketflow.plans.checks import (
@@ -27,7 +27,7 @@ from basketflow.plans.checks import (
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table
 from basketflow.sources.export import read_exported
-from basketflow.sources.locations import source_tag, work_dir
+from basketflow.sources.locations import checkpoint_root, source_tag, work_dir
 from basketflow.sources.raw import load_sources
 
 
@@ -505,3 +505,59 @@ def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     written = jobs.export_for_validation(spark, out_dir)
     sample_schema = spark.table(jobs.SAMPLE_TABLE).schema
     return read_exported(spark, written[jobs.SAMPLE_TABLE], sample_schema)
+
+
+# Basket analysis
+
+
+def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 product pairs bought together in the most orders."""
+    return baskets.top_pairs(_layers(spark, data_dir).fact, k=100)
+
+
+def _stored_itemsets(spark: SparkSession, fact: DataFrame) -> DataFrame:
+    checkpoint_root(spark)
+    return baskets.frequent_itemsets(fact).checkpoint(eager=True)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product set contained in at least 1% of orders."""
+    return baskets.frequent_itemsets(_layers(spark, data_dir).fact)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from sets in at least 1% of orders with confidence of at least 0.3."""
+    fact = _layers(spark, data_dir).fact
+    itemsets = _stored_itemsets(spark, fact)
+    return baskets.association_rules(itemsets, baskets.basket_count(fact))
+
+
+# Approximate summaries
+
+
+def approx_distinct_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per product id."""
+    return sketches.approx_distinct_per_product(_layers(spark, data_dir).fact)
+
+
+def approx_distinct_customers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per department."""
+    m = _layers(spark, data_dir)
+    return sketches.approx_distinct_by_product_attribute(m.fact, m.dim_products, "department_name")
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 product ids with the most fact lines."""
+    return sketches.approx_top_products(_layers(spark, data_dir).fact)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of basket size."""
+    sizes = behaviour.basket_sizes(_layers(spark, data_dir).fact)
+    return sketches.approx_quantiles(sizes, "basket_size", [0.5, 0.9, 0.99], "basket_size")
+
+
+def approx_days_between_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and 90th percentile of days since the prior order."""
+    orders = _layers(spark, data_dir).silver_orders.where(F.col("days_since_prior_order").isNotNull())
+    return sketches.approx_quantiles(orders, "days_since_prior_order", [0.25, 0.5, 0.75, 0.9], "days")

@@ -5,7 +5,8 @@ over views named after the raw tables. ``medallion_layers.sql`` defines
 the silver tables, the star schema and the customer dimension as common
 table expressions; ``reference_sql`` puts them in front of a query's own
 text, which is either a ``SELECT`` or further ``name AS (...)`` definitions
-followed by a ``SELECT``.
+followed by a ``SELECT``. A query text that starts with ``RECURSIVE`` makes
+the whole definition list recursive.
 """
 
 from __future__ import annotations
@@ -31,5 +32,8 @@ def reference_sql(name: str) -> str:
     """Full SQL text of query ``name``, with the layer definitions in front."""
     layers = _read(LAYERS_FILE)
     body = _read(f"{name}.sql")
-    joiner = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
-    return f"WITH\n{layers}{joiner}{body}\n"
+    keyword = "WITH"
+    if body.startswith("RECURSIVE"):
+        keyword, body = "WITH RECURSIVE", body[len("RECURSIVE") :].lstrip()
+    joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+    return f"{keyword}\n{layers}{joiner}{body}\n"
