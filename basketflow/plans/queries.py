@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
 from basketflow.plans import jobs
+from basketflow.streaming import order_streams
 from basketflow.operators.ranking import sort_by_measure
 from basketflow.plans.checks import (
     orphan_counts,
@@ -561,3 +562,57 @@ def approx_days_between_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """Quartiles and 90th percentile of days since the prior order."""
     orders = _layers(spark, data_dir).silver_orders.where(F.col("days_since_prior_order").isNotNull())
     return sketches.approx_quantiles(orders, "days_since_prior_order", [0.25, 0.5, 0.75, 0.9], "days")
+
+
+# Streaming
+
+
+def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> order_streams.StreamPaths:
+    return order_streams.StreamPaths.under(work_dir(spark, "streams", name, source_tag(data_dir)))
+
+
+def _read_sink(spark: SparkSession, paths: order_streams.StreamPaths, stream: DataFrame) -> DataFrame:
+    return spark.read.schema(stream.schema).parquet(paths.sink)
+
+
+def stream_order_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream arriving order lines into the clean line table, exactly once."""
+    paths = _stream_paths(spark, "clean_order_lines", data_dir)
+    cleaned = order_streams.clean_line_stream(order_streams.read_source_stream(spark, data_dir, "order_lines"))
+    order_streams.append_to_files(cleaned, paths)
+    return _read_sink(spark, paths, cleaned)
+
+
+def stream_fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream arriving order lines into fact rows, joined to the clean prior orders."""
+    paths = _stream_paths(spark, "fact_order_lines", data_dir)
+    lines = order_streams.read_source_stream(spark, data_dir, "order_lines")
+    facts = order_streams.fact_stream(lines, _layers(spark, data_dir).silver_orders)
+    order_streams.append_to_files(facts, paths)
+    return _read_sink(spark, paths, facts)
+
+
+def stream_product_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of clean order lines per product over an order-line stream."""
+    paths = _stream_paths(spark, "product_line_counts", data_dir)
+    counts = order_streams.product_line_counts(order_streams.read_source_stream(spark, data_dir, "order_lines"))
+    order_streams.write_changelog(counts, paths)
+    return order_streams.latest_totals(spark, paths, ["product_id"], ["product_id", "line_count"])
+
+
+def stream_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of distinct clean prior orders per hour over an order stream."""
+    paths = _stream_paths(spark, "orders_by_hour", data_dir)
+    counts = order_streams.orders_by_hour(order_streams.read_source_stream(spark, data_dir, "shop_orders"))
+    order_streams.write_changelog(counts, paths)
+    return order_streams.latest_totals(
+        spark, paths, ["24hr_clock", "am_pm"], ["24hr_clock", "am_pm", "total_orders"]
+    )
+
+
+def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean order lines of a stream with exact repeats dropped."""
+    paths = _stream_paths(spark, "distinct_order_lines", data_dir)
+    distinct = order_streams.distinct_lines(order_streams.read_source_stream(spark, data_dir, "order_lines"))
+    order_streams.append_to_files(distinct, paths)
+    return _read_sink(spark, paths, distinct)
