@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.models import customers as customer_models
+from basketflow.models import propensity, recommend
 from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
 from basketflow.plans import jobs
 from basketflow.streaming import order_streams
@@ -616,3 +618,23 @@ def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = order_streams.distinct_lines(order_streams.read_source_stream(spark, data_dir, "order_lines"))
     order_streams.append_to_files(distinct, paths)
     return _read_sink(spark, paths, distinct)
+
+
+# Models
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by ordering behaviour, beside their fixed order-count segment."""
+    m = _layers(spark, data_dir)
+    features = customer_models.customer_features(m.fact, m.dim_customers, m.silver_orders)
+    return customer_models.kmeans_segments(features)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten not-yet-bought products per customer, learned from purchase history."""
+    return recommend.recommend_unbought(_layers(spark, data_dir).fact)
+
+
+def reorder_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted chance that each order line is a reorder, with a held-out split."""
+    return propensity.reorder_propensity(_layers(spark, data_dir).fact)
