@@ -233,15 +233,14 @@ def top_products_per_department(fact: DataFrame, products: DataFrame, n: int = 5
 def order_reorder_share_distribution(fact: DataFrame) -> DataFrame:
     """How many orders have each share of reordered lines, in tenths.
 
-    An order's share is its lines flagged 1 over its lines with a flag,
-    floored to a tenth (0.0 to 1.0); orders with no flag fall in NULL.
+    An order's share is its lines flagged 1 over its lines with a flag;
+    ``bucket`` is ``floor(10 x share)`` (10 only when every flagged line is a
+    reorder). Orders without any flag have no share and are left out.
     """
     per_order = fact.groupBy("order_id").agg(
         F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
         F.count("reordered").alias("flagged_lines"),
     )
-    tenth = F.when(
-        F.col("flagged_lines") > 0,
-        F.floor(F.col("reordered_lines") * 10 / F.col("flagged_lines")).cast("double") / 10.0,
-    )
-    return per_order.groupBy(tenth.alias("reorder_share")).agg(F.count(F.lit(1)).alias("orders"))
+    bucket = F.floor(F.col("reordered_lines") * 10 / F.col("flagged_lines")).cast("int")
+    flagged = per_order.where(F.col("flagged_lines") > 0)
+    return flagged.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("orders"))

@@ -153,12 +153,13 @@ def build_star(spark: SparkSession, silver_tables: dict[str, DataFrame], databas
     return row_count_report(spark, STAR_TABLES, database)
 
 
-def stored_star(spark: SparkSession, database: str | None = None) -> Star:
+def stored_star(spark: SparkSession, database: str | None = None, orders: DataFrame | None = None) -> Star:
+    """The stored star tables; ``orders`` defaults to the stored silver orders."""
     return Star(
         fact=spark.table(qualified("gold_fact_order_lines", database)),
         products=spark.table(qualified("gold_dim_products", database)),
         customers=spark.table(qualified("gold_dim_customers", database)),
-        orders=spark.table(qualified("silver_orders", database)),
+        orders=orders if orders is not None else spark.table(qualified("silver_orders", database)),
     )
 
 

@@ -31,7 +31,7 @@ from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table
 from basketflow.sources.export import read_exported
 from basketflow.sources.locations import checkpoint_root, source_tag, work_dir
-from basketflow.sources.raw import load_sources
+from basketflow.sources.raw import load_sources, read_parquet_source
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Medallion:
@@ -486,8 +486,7 @@ def build_gold_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema, then compute and store the thirteen KPI tables from it."""
     m = _layers(spark, data_dir)
     jobs.build_star(spark, m.silver_tables())
-    gold = jobs.stored_star(spark)
-    gold = jobs.Star(gold.fact, gold.products, gold.customers, m.silver_orders)
+    gold = jobs.stored_star(spark, orders=m.silver_orders)
     return jobs.build_kpis(spark, gold)
 
 
@@ -500,8 +499,7 @@ def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sample and KPI tables as CSV folders; return the sample read back."""
     m = _layers(spark, data_dir)
     jobs.build_star(spark, m.silver_tables())
-    gold = jobs.stored_star(spark)
-    gold = jobs.Star(gold.fact, gold.products, gold.customers, m.silver_orders)
+    gold = jobs.stored_star(spark, orders=m.silver_orders)
     jobs.build_kpis(spark, gold)
     jobs.build_sample(spark, gold)
     out_dir = work_dir(spark, "exports", source_tag(data_dir))
@@ -589,7 +587,8 @@ def stream_fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream arriving order lines into fact rows, joined to the clean prior orders."""
     paths = _stream_paths(spark, "fact_order_lines", data_dir)
     lines = order_streams.read_source_stream(spark, data_dir, "order_lines")
-    facts = order_streams.fact_stream(lines, _layers(spark, data_dir).silver_orders)
+    orders = silver.clean_orders(read_parquet_source(spark, data_dir, "shop_orders"))
+    facts = order_streams.fact_stream(lines, orders)
     order_streams.append_to_files(facts, paths)
     return _read_sink(spark, paths, facts)
 
