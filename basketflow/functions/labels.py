@@ -1,8 +1,10 @@
 """Label expressions for order gaps, weekdays, hours and customer segments.
 
 Each label set is a plain list of (low, high, labels...) bands with
-inclusive bounds, turned into one ``CASE WHEN`` chain. Callers can pass
-their own bands; the defaults below are the business definitions.
+inclusive bounds, turned into one ``CASE WHEN`` expression. Callers can pass
+their own bands; the defaults below are the business definitions. The
+expressions are built as SQL text over a column name and returned as
+``Column``s, so each label is one native Catalyst expression.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import lenient_int
+from basketflow.functions.parsing import ident, lenient_int_sql
 
 # Gap buckets in days (inclusive bounds, ASCII hyphens):
 # (low, high, reorder_cycle label, reorder_tooltip label).
@@ -47,61 +49,61 @@ SEGMENT_OTHERWISE: tuple[str, int, str] = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def literal(value) -> str:
+    """A Python string or int as SQL literal text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
 
 
-def _banded(value: Column, bands: Sequence[tuple], pick: int, null_label=None, otherwise=None) -> Column:
-    expr = None
+def banded_sql(value_sql: str, bands: Sequence[tuple], pick: int, null_label=None, otherwise=None) -> str:
+    """``CASE WHEN`` text mapping inclusive (low, high) bands to ``band[pick]``."""
+    parts = ["CASE"]
     if null_label is not None:
-        expr = F.when(value.isNull(), F.lit(null_label))
+        parts.append(f"WHEN {value_sql} IS NULL THEN {literal(null_label)}")
     for band in bands:
-        low, high = band[0], band[1]
-        cond = value.between(low, high)
-        expr = F.when(cond, F.lit(band[pick])) if expr is None else expr.when(cond, F.lit(band[pick]))
+        parts.append(f"WHEN {value_sql} BETWEEN {int(band[0])} AND {int(band[1])} THEN {literal(band[pick])}")
     if otherwise is not None:
-        expr = expr.otherwise(F.lit(otherwise))
-    return expr
+        parts.append(f"ELSE {literal(otherwise)}")
+    parts.append("END")
+    return " ".join(parts)
 
 
-def reorder_cycle(days: Column | str, bands=REORDER_CYCLE_BANDS) -> Column:
+def reorder_cycle(days: str, bands=REORDER_CYCLE_BANDS) -> Column:
     """Gap bucket label; NULL gap is a first order, out-of-range gaps get NULL."""
-    return _banded(_col(days), bands, 2, null_label=FIRST_ORDER_CYCLE)
+    return F.expr(banded_sql(ident(days), bands, 2, null_label=FIRST_ORDER_CYCLE))
 
 
-def reorder_tooltip(days: Column | str, bands=REORDER_CYCLE_BANDS) -> Column:
+def reorder_tooltip(days: str, bands=REORDER_CYCLE_BANDS) -> Column:
     """Descriptive gap bucket label, same buckets as ``reorder_cycle``."""
-    return _banded(_col(days), bands, 3, null_label=FIRST_ORDER_TOOLTIP)
+    return F.expr(banded_sql(ident(days), bands, 3, null_label=FIRST_ORDER_TOOLTIP))
 
 
-def day_label(dow_text: Column | str, labels=DAY_LABELS) -> Column:
+def day_label(dow_text: str, labels=DAY_LABELS) -> Column:
     """Weekday label from weekday text (0 is Sunday); anything else is Unknown."""
-    n = lenient_int(dow_text)
-    expr = None
-    for i, label in enumerate(labels):
-        expr = F.when(n == i, F.lit(label)) if expr is None else expr.when(n == i, F.lit(label))
-    return expr.otherwise(F.lit(UNKNOWN))
+    cases = " ".join(f"WHEN {i} THEN {literal(label)}" for i, label in enumerate(labels))
+    return F.expr(f"CASE {lenient_int_sql(dow_text)} {cases} ELSE {literal(UNKNOWN)} END")
 
 
-def hour_label(hour: Column | str) -> Column:
+def hour_label(hour: str) -> Column:
     """12-hour clock label without padding: 0 -> '12 AM', 13 -> '1 PM'."""
-    h = _col(hour)
-    return (
-        F.when(h == 0, F.lit("12 AM"))
-        .when(h.between(1, 11), F.concat(h.cast("string"), F.lit(" AM")))
-        .when(h == 12, F.lit("12 PM"))
-        .when(h.between(13, 23), F.concat((h - 12).cast("string"), F.lit(" PM")))
-        .otherwise(F.lit(UNKNOWN))
+    h = ident(hour)
+    return F.expr(
+        f"CASE WHEN {h} = 0 THEN '12 AM' "
+        f"WHEN {h} BETWEEN 1 AND 11 THEN concat(CAST({h} AS STRING), ' AM') "
+        f"WHEN {h} = 12 THEN '12 PM' "
+        f"WHEN {h} BETWEEN 13 AND 23 THEN concat(CAST({h} - 12 AS STRING), ' PM') "
+        f"ELSE {literal(UNKNOWN)} END"
     )
 
 
-def segment_label(count: Column | str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
-    return _banded(_col(count), bands, 2, otherwise=otherwise[0])
+def segment_label(count: str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
+    return F.expr(banded_sql(ident(count), bands, 2, otherwise=otherwise[0]))
 
 
-def segment_sort(count: Column | str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
-    return _banded(_col(count), bands, 3, otherwise=otherwise[1]).cast("int")
+def segment_sort(count: str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
+    return F.expr(f"CAST({banded_sql(ident(count), bands, 3, otherwise=otherwise[1])} AS INT)")
 
 
-def segment_description(count: Column | str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
-    return _banded(_col(count), bands, 4, otherwise=otherwise[2])
+def segment_description(count: str, bands=SEGMENT_BANDS, otherwise=SEGMENT_OTHERWISE) -> Column:
+    return F.expr(banded_sql(ident(count), bands, 4, otherwise=otherwise[2]))

@@ -20,12 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.joins import lookup_join
 from basketflow.operators.ranking import top_k
 from basketflow.operators.star import attach_products
+from basketflow.sources.locations import checkpointed
 
 LG_K = 14
 # Estimates below this are replaced with exact counts.
@@ -50,11 +52,19 @@ def _with_exact_small(
 def approx_distinct_per_product(
     fact: DataFrame, value: str = "user_id", lg_k: int = LG_K, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
-    """Per product id: estimated distinct ``value``s (exact below ``exact_below``)."""
-    estimates = fact.groupBy("product_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("approx_customers")
-    )
-    return _with_exact_small(estimates, fact, "product_id", value, "approx_customers", exact_below)
+    """Per product id: estimated distinct ``value``s (exact below ``exact_below``).
+
+    The (product, customer) pairs feed both the sketches and the exact pass
+    for small groups, so they are computed once and kept while both run.
+    """
+    pairs = fact.select("product_id", value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        estimates = pairs.groupBy("product_id").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("approx_customers")
+        )
+        return checkpointed(_with_exact_small(estimates, pairs, "product_id", value, "approx_customers", exact_below))
+    finally:
+        pairs.unpersist()
 
 
 def approx_distinct_by_product_attribute(
@@ -66,12 +76,17 @@ def approx_distinct_by_product_attribute(
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
     """Per product attribute: estimated distinct ``value``s, merging per-product sketches."""
-    sketches = fact.groupBy("product_id").agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
-    merged = attach_products(sketches, products.select("product_id", attribute)).groupBy(attribute).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers")
-    )
-    small_pairs = attach_products(fact.select("product_id", value), products.select("product_id", attribute))
-    return _with_exact_small(merged, small_pairs, attribute, value, "approx_customers", exact_below)
+    pairs = fact.select("product_id", value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lookup = products.select("product_id", attribute)
+        sketches = pairs.groupBy("product_id").agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
+        merged = attach_products(sketches, lookup).groupBy(attribute).agg(
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers")
+        )
+        small_pairs = attach_products(pairs, lookup)
+        return checkpointed(_with_exact_small(merged, small_pairs, attribute, value, "approx_customers", exact_below))
+    finally:
+        pairs.unpersist()
 
 
 def approx_quantiles(

@@ -14,6 +14,7 @@ restarted after a stop at any point, ends with the same tables and rows.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -163,10 +164,17 @@ def stored_star(spark: SparkSession, database: str | None = None, orders: DataFr
     )
 
 
-def build_kpis(spark: SparkSession, gold: Star, database: str | None = None) -> DataFrame:
-    """Compute and store the thirteen KPI tables; report row counts."""
-    for name, (builder, _, _) in KPI_TABLES.items():
-        replace_table(builder(gold), name, database)
+def build_kpis(spark: SparkSession, gold: Star, database: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Compute and store the thirteen KPI tables; report row counts.
+
+    The KPIs are small independent jobs over the same stored star, so they
+    are submitted from a few threads at once and share the cluster instead
+    of queueing behind each other.
+    """
+    plans = {name: builder(gold) for name, (builder, _, _) in KPI_TABLES.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for done in [pool.submit(replace_table, df, name, database) for name, df in plans.items()]:
+            done.result()
     return row_count_report(spark, list(KPI_TABLES), database)
 
 

@@ -13,18 +13,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import silver, star
-from basketflow.sources.raw import RawSources, load_sources
+from basketflow.sources.raw import RawSources, SourceFolder
 
 
 class Medallion:
     """Silver and gold layers derived lazily from ``RawSources``."""
 
-    def __init__(self, raw: RawSources):
+    def __init__(self, raw: RawSources | SourceFolder):
         self.raw = raw
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> Medallion:
-        return cls(load_sources(spark, data_dir))
+        """Layers over the raw tables of ``data_dir``, each opened only when used."""
+        return cls(SourceFolder(spark, data_dir))
 
     @cached_property
     def silver_aisles(self) -> DataFrame:

@@ -30,7 +30,7 @@ from basketflow.plans.checks import (
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table
 from basketflow.sources.export import read_exported
-from basketflow.sources.locations import checkpoint_root, source_tag, work_dir
+from basketflow.sources.locations import source_tag, work_dir
 from basketflow.sources.raw import load_sources, read_parquet_source
 
 
@@ -516,11 +516,6 @@ def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.top_pairs(_layers(spark, data_dir).fact, k=100)
 
 
-def _stored_itemsets(spark: SparkSession, fact: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return baskets.frequent_itemsets(fact).checkpoint(eager=True)
-
-
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product set contained in at least 1% of orders."""
     return baskets.frequent_itemsets(_layers(spark, data_dir).fact)
@@ -528,9 +523,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules from sets in at least 1% of orders with confidence of at least 0.3."""
-    fact = _layers(spark, data_dir).fact
-    itemsets = _stored_itemsets(spark, fact)
-    return baskets.association_rules(itemsets, baskets.basket_count(fact))
+    itemsets, n_baskets = baskets.mine_itemsets(_layers(spark, data_dir).fact)
+    return baskets.association_rules(itemsets, n_baskets)
 
 
 # Approximate summaries

@@ -106,5 +106,31 @@ class RawSources:
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> RawSources:
-    """Lazily read all raw tables stored as ``<name>.parquet`` under ``data_dir``."""
+    """Read all raw tables stored as ``<name>.parquet`` under ``data_dir``."""
     return RawSources(**{name: read_parquet_source(spark, data_dir, name) for name in SOURCE_NAMES})
+
+
+class SourceFolder:
+    """The raw tables of a folder, each read (and checked) on first use.
+
+    Offers the same attributes as ``RawSources``, so a query that needs only
+    the order log never opens the other files.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._dir = data_dir
+        self._read: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_parquet_source(self._spark, self._dir, name)
+        return self._read[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in RAW_SCHEMAS:
+            return self._get(name)
+        raise AttributeError(name)
+
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {name: self._get(name) for name in SOURCE_NAMES}
