@@ -244,3 +244,36 @@ def order_reorder_share_distribution(fact: DataFrame) -> DataFrame:
     bucket = F.floor(F.col("reordered_lines") * 10 / F.col("flagged_lines")).cast("int")
     flagged = per_order.where(F.col("flagged_lines") > 0)
     return flagged.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def product_repurchase_gap(fact: DataFrame) -> DataFrame:
+    """Per product: repeat customers, repurchases and mean orders between purchases.
+
+    For one customer and product, the distinct order numbers with the product
+    sorted as n1 < n2 < ... < nk have successive gaps summing to nk - n1, so
+    the pooled mean gap is sum(max - min) / sum(k - 1) over customers with
+    k >= 2. That needs two aggregates and no window, so a customer with a
+    very long history is reduced by partial aggregation like any other.
+    Lines without an order number are left out.
+    """
+    per_pair = (
+        fact.where(F.col("order_number").isNotNull())
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.count_distinct("order_number").alias("purchases"),
+            F.min("order_number").alias("first_number"),
+            F.max("order_number").alias("last_number"),
+        )
+        .where(F.col("purchases") >= 2)
+    )
+    per_product = per_pair.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("repeat_customers"),
+        F.sum(F.col("purchases") - 1).alias("repurchases"),
+        F.sum(F.col("last_number") - F.col("first_number")).alias("span"),
+    )
+    return per_product.select(
+        "product_id",
+        "repeat_customers",
+        F.col("repurchases").cast("long").alias("repurchases"),
+        round_ratio(F.col("span"), F.col("repurchases")).alias("mean_orders_between"),
+    )

@@ -631,3 +631,17 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted chance that each order line is a reorder, with a held-out split."""
     return propensity.reorder_propensity(_layers(spark, data_dir).fact)
+
+
+# Further analytics
+
+
+def department_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift between departments bought in the same order."""
+    m = _layers(spark, data_dir)
+    return baskets.department_pair_lift(m.fact, m.dim_products)
+
+
+def product_repurchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: repeat customers and mean orders between their purchases."""
+    return behaviour.product_repurchase_gap(_layers(spark, data_dir).fact)
