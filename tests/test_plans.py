@@ -42,3 +42,18 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     total = plan_of(kpis.total_orders(m.fact))
     assert "days_since_prior_order" not in total.split("ReadSchema")[1] if "ReadSchema" in total else True
     assert "order_dow" not in total
+
+
+def test_lookup_join_broadcasts_only_proven_small_sides(spark):
+    from pyspark.sql import functions as F
+
+    from basketflow.operators.joins import has_at_most, lookup_join
+
+    big = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
+    small = spark.range(0, 10).select(F.col("id").alias("k"), F.lit("x").alias("w"))
+    assert has_at_most(small, 10) and not has_at_most(small, 9)
+    with_broadcast = lookup_join(big, small, "k", max_broadcast_rows=100)
+    without = lookup_join(big, small, "k", max_broadcast_rows=5)
+    assert "ResolvedHint (strategy=broadcast)" in with_broadcast._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in without._jdf.queryExecution().analyzed().toString()
+    assert sorted(with_broadcast.collect()) == sorted(without.collect())
