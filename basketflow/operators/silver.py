@@ -64,6 +64,11 @@ def keeps_order(eval_set: str = PRIOR) -> Column:
     return is_prior(eval_set) & _all_present(["order_id", "user_id"])
 
 
+def filter_prior_orders(bronze: DataFrame, eval_set: str = PRIOR) -> DataFrame:
+    """Raw orders of ``eval_set`` (exact text) that have an order id and a user id."""
+    return bronze.where(keeps_order(eval_set))
+
+
 def clean_aisles(bronze: DataFrame) -> DataFrame:
     """Aisles with both id and name present, copied unchanged as text."""
     return bronze.where(keeps_aisle()).select(
@@ -103,7 +108,7 @@ def clean_orders(bronze: DataFrame, eval_set: str = PRIOR) -> DataFrame:
     and tooltip labels, the weekday text the day label, and the hour the
     12-hour label. Labels are computed once per order, before any join.
     """
-    parsed = bronze.where(keeps_order(eval_set)).select(
+    parsed = filter_prior_orders(bronze, eval_set).select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("user_id").cast("string").alias("user_id"),
         lenient_int("order_number").alias("order_number"),

@@ -123,6 +123,20 @@ def customer_order_stats_chronological(orders: DataFrame) -> DataFrame:
     )
 
 
+def attach_dimension(
+    fact_like: DataFrame, dim: DataFrame, key: str, cols: list[str] | None = None, how: str = "inner"
+) -> DataFrame:
+    """Pair rows with dimension rows of equal ``key`` (inner by default).
+
+    Unmatched rows drop out of an inner pairing, and a key repeated in the
+    dimension multiplies its rows. The dimension is broadcast only when a
+    bounded count proves it small.
+    """
+    if cols is not None:
+        dim = dim.select(key, *cols)
+    return lookup_join(fact_like, dim, on=key, how=how)
+
+
 def attach_products(fact_like: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Pair rows keyed by ``product_id`` with product dimension rows of equal id."""
-    return lookup_join(fact_like, products, on="product_id", how=how)
+    return attach_dimension(fact_like, products, "product_id", how=how)

@@ -110,6 +110,25 @@ def load_sources(spark: SparkSession, data_dir: str) -> RawSources:
     return RawSources(**{name: read_parquet_source(spark, data_dir, name) for name in SOURCE_NAMES})
 
 
+# Sources that arrive as text-only CSV; the others have typed columns.
+TEXT_SOURCES = ("aisles", "departments", "products", "shop_orders")
+
+
+def load_csv_sources(spark: SparkSession, folder: str, **options) -> RawSources:
+    """Read ``<name>.csv`` files of ``folder`` as raw sources, checking required columns.
+
+    Catalogue and order files are read with every column as text; order
+    lines and the expected-KPI summary are read with their raw schemas.
+    """
+    base = folder.rstrip("/")
+    frames = {}
+    for name in SOURCE_NAMES:
+        path = f"{base}/{name}.csv"
+        df = read_csv_text(spark, path, **options) if name in TEXT_SOURCES else read_csv_typed(spark, path, name, **options)
+        frames[name] = require_columns(df, name)
+    return RawSources(**frames)
+
+
 class SourceFolder:
     """The raw tables of a folder, each read (and checked) on first use.
 
