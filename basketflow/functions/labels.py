@@ -79,10 +79,19 @@ def reorder_tooltip(days: str, bands=REORDER_CYCLE_BANDS) -> Column:
     return F.expr(banded_sql(ident(days), bands, 3, null_label=FIRST_ORDER_TOOLTIP))
 
 
+def _day_case(number_sql: str, labels) -> str:
+    cases = " ".join(f"WHEN {i} THEN {literal(label)}" for i, label in enumerate(labels))
+    return f"CASE {number_sql} {cases} ELSE {literal(UNKNOWN)} END"
+
+
 def day_label(dow_text: str, labels=DAY_LABELS) -> Column:
     """Weekday label from weekday text (0 is Sunday); anything else is Unknown."""
-    cases = " ".join(f"WHEN {i} THEN {literal(label)}" for i, label in enumerate(labels))
-    return F.expr(f"CASE {lenient_int_sql(dow_text)} {cases} ELSE {literal(UNKNOWN)} END")
+    return F.expr(_day_case(lenient_int_sql(dow_text), labels))
+
+
+def day_label_of_number(dow_number: str, labels=DAY_LABELS) -> Column:
+    """Weekday label from an already parsed weekday number (0 is Sunday)."""
+    return F.expr(_day_case(ident(dow_number), labels))
 
 
 def hour_label(hour: str) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.labels import day_label, hour_label, reorder_cycle, reorder_tooltip
+from basketflow.functions.labels import day_label_of_number, hour_label, reorder_cycle, reorder_tooltip
 from basketflow.functions.parsing import lenient_int
 
 PRIOR = "prior"
@@ -107,6 +107,8 @@ def clean_orders(bronze: DataFrame, eval_set: str = PRIOR) -> DataFrame:
     Numbers are parsed with ``lenient_int``; the gap gives the reorder-cycle
     and tooltip labels, the weekday text the day label, and the hour the
     12-hour label. Labels are computed once per order, before any join.
+    Each field is parsed once in a first projection; the labels read the
+    parsed numbers, so a label with many branches never re-parses its text.
     """
     parsed = filter_prior_orders(bronze, eval_set).select(
         F.col("order_id").cast("string").alias("order_id"),
@@ -114,6 +116,7 @@ def clean_orders(bronze: DataFrame, eval_set: str = PRIOR) -> DataFrame:
         lenient_int("order_number").alias("order_number"),
         lenient_int("days_since_prior_order").alias("days_since_prior_order"),
         F.col("order_dow").cast("string").alias("order_dow"),
+        lenient_int("order_dow").alias("_dow_number"),
         lenient_int("order_hour_of_day").alias("order_hour_of_day"),
     )
     return parsed.select(
@@ -124,7 +127,7 @@ def clean_orders(bronze: DataFrame, eval_set: str = PRIOR) -> DataFrame:
         reorder_cycle("days_since_prior_order").alias("reorder_cycle"),
         reorder_tooltip("days_since_prior_order").alias("reorder_tooltip"),
         "order_dow",
-        day_label("order_dow").alias("order_day"),
+        day_label_of_number("_dow_number").alias("order_day"),
         "order_hour_of_day",
         hour_label("order_hour_of_day").alias("order_hour_am_pm"),
     )
