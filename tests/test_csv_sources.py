@@ -7,7 +7,7 @@ from basketflow.plans.layers import Medallion
 from basketflow.sources.raw import load_csv_sources, load_sources
 from tiny_tables import TABLES, write_tiny_tables
 
-# The tiny tables as delivered CSV text; a NULL is an empty unquoted field.
+# The tiny tables as delivered CSV text, made up for the tests; a NULL is an empty unquoted field.
 CSV_TEXT = {
     "aisles": "aisle_id,aisle\n1,fruit\n2,yogurt\n3,\n,ghost\n",
     "departments": "department_id,department\n10,produce\n20,dairy\n30,\n",
