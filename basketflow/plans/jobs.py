@@ -138,6 +138,16 @@ def build_silver(spark: SparkSession, bronze: RawSources, database: str | None =
     return row_count_report(spark, SILVER_TABLES, database)
 
 
+# The fact is bucketed on the order id: distinct-order KPIs and basket
+# self-joins group or join on it, and an order's lines stay together.
+FACT_BUCKET_KEY = "order_id"
+
+
+def store_fact(fact: DataFrame, database: str | None = None) -> DataFrame:
+    """Store the fact as gold_fact_order_lines, bucketed on the order id."""
+    return replace_table(fact, "gold_fact_order_lines", database, bucket_by=FACT_BUCKET_KEY)
+
+
 def stored_silver(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
     return {t: spark.table(qualified(t, database)) for t in SILVER_TABLES}
 
@@ -145,7 +155,7 @@ def stored_silver(spark: SparkSession, database: str | None = None) -> dict[str,
 def build_star(spark: SparkSession, silver_tables: dict[str, DataFrame], database: str | None = None) -> DataFrame:
     """Build and store the fact and the two dimensions; report row counts."""
     fact = star.fact_order_lines(silver_tables["silver_order_lines"], silver_tables["silver_orders"])
-    replace_table(fact, "gold_fact_order_lines", database)
+    store_fact(fact, database)
     products = star.dim_products(
         silver_tables["silver_products"], silver_tables["silver_aisles"], silver_tables["silver_departments"]
     )

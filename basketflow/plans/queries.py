@@ -97,8 +97,8 @@ def order_field_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line fact, stored as gold_fact_order_lines."""
-    return _publish(_layers(spark, data_dir).fact, "gold_fact_order_lines")
+    """The order-line fact, stored as gold_fact_order_lines (bucketed on the order id)."""
+    return jobs.store_fact(_layers(spark, data_dir).fact)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:

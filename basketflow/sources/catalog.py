@@ -34,12 +34,28 @@ def table_location(spark: SparkSession, name: str, database: str | None = None)
     return f"{root}/{name}"
 
 
-def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing any earlier one; return the stored table."""
+def replace_table(
+    df: DataFrame, name: str, database: str | None = None, bucket_by: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store ``df`` as table ``name``, replacing any earlier one; return the stored table.
+
+    With ``bucket_by`` the table is bucketed on that column into ``buckets``
+    buckets (the session's shuffle partition count by default). Rows are
+    hash-partitioned on the column first, with the same hash the buckets
+    use, so each bucket is written as one file; later joins and aggregates
+    on the column read co-located buckets instead of shuffling the table.
+    """
     spark = df.sparkSession
     target = qualified(name, database)
     location = table_location(spark, name, database)
-    df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(target)
+    writer_input = df
+    if bucket_by:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer_input = df.repartition(buckets, bucket_by)
+    writer = writer_input.write.format("parquet").mode("overwrite").option("path", location)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by)
+    writer.saveAsTable(target)
     return spark.table(target)
 
 
