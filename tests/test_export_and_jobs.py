@@ -56,3 +56,19 @@ def test_full_refresh_is_repeatable(spark, tiny):
 def test_export_returns_the_sample(spark, tiny):
     exported = q.export_validation_sample(spark, tiny)
     assert sorted(exported.collect()) == sorted(q.validation_sample(spark, tiny).collect())
+
+
+def test_refresh_after_a_stopped_run_matches_a_clean_run(spark, tiny):
+    raw = load_sources(spark, tiny)
+    # A run that stopped after bronze and silver, leaving those tables behind.
+    spark.sql("CREATE DATABASE IF NOT EXISTS stopped_run")
+    jobs.ingest_bronze(spark, raw, "stopped_run")
+    jobs.build_silver(spark, jobs.stored_bronze(spark, "stopped_run"), "stopped_run")
+    resumed = sorted(tuple(r) for r in jobs.full_refresh(spark, raw, "stopped_run").collect())
+    clean = sorted(tuple(r) for r in jobs.full_refresh(spark, raw, "clean_run").collect())
+    assert resumed == clean
+    for table in ["gold_fact_order_lines", "gold_top_products_by_orders", jobs.SAMPLE_TABLE]:
+        a = spark.table(f"stopped_run.{table}").collect()
+        b = spark.table(f"clean_run.{table}").collect()
+        key = lambda r: tuple((v is None, str(v)) for v in r)
+        assert sorted(a, key=key) == sorted(b, key=key)
