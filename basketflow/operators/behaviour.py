@@ -277,3 +277,29 @@ def product_repurchase_gap(fact: DataFrame) -> DataFrame:
         F.col("repurchases").cast("long").alias("repurchases"),
         round_ratio(F.col("span"), F.col("repurchases")).alias("mean_orders_between"),
     )
+
+
+def first_order_products(fact: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` product names with the most lines in customers' first orders.
+
+    A first order is one with order number 1. Lines are counted per product
+    first and the product dimension is joined to those counts.
+    """
+    firsts = fact.where(F.col("order_number") == 1).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    by_name = attach_products(firsts, products).groupBy("product_name").agg(F.sum("n").alias("first_order_lines"))
+    return top_k(by_name, "first_order_lines", k, ["product_name"])
+
+
+def basket_size_by_hour(fact: DataFrame) -> DataFrame:
+    """Per hour of day (NULL its own group): orders, lines and mean basket size.
+
+    Lines are counted per (hour, order) first, so distinct orders are a plain
+    count of those rows and no distinct aggregation is needed.
+    """
+    per_order = fact.groupBy("order_hour_of_day", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_hour = per_order.groupBy(F.col("order_hour_of_day").alias("24hr_clock")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").cast("long").alias("lines")
+    )
+    return per_hour.select(
+        "24hr_clock", "orders", "lines", round_ratio(F.col("lines"), F.col("orders")).alias("avg_basket_size")
+    )

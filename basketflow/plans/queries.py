@@ -645,3 +645,14 @@ def department_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_repurchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: repeat customers and mean orders between their purchases."""
     return behaviour.product_repurchase_gap(_layers(spark, data_dir).fact)
+
+
+def first_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 product names most bought in customers' first orders."""
+    m = _layers(spark, data_dir)
+    return behaviour.first_order_products(m.fact, m.dim_products)
+
+
+def basket_size_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and mean basket size per hour of day."""
+    return behaviour.basket_size_by_hour(_layers(spark, data_dir).fact)
