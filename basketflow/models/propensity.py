@@ -13,13 +13,16 @@ product's track record:
 Customers are split into training and held-out groups by a hash of the
 customer id, so the split is repeatable and no customer's lines straddle
 it. Product statistics are one row per product and join back with a
-checked broadcast; every line is scored, with its split named.
+checked broadcast; every line is scored, with its split named. The line
+features are kept (spilling to disk) while the model is fitted and the
+lines scored, and the scores are checkpointed, so the fact is computed once.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.parsing import lenient_int
 from basketflow.operators.joins import lookup_join
+from basketflow.sources.locations import checkpointed
 
 FEATURES = [
     "log_cart_position",
@@ -83,7 +87,14 @@ def product_track_record(lines: DataFrame) -> DataFrame:
 
 def reorder_propensity(fact: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> DataFrame:
     """Every labelled line with its split, flag and predicted reorder probability."""
-    lines = line_features(fact)
+    lines = line_features(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_and_score(lines, max_iter, reg_param)
+    finally:
+        lines.unpersist()
+
+
+def _fit_and_score(lines: DataFrame, max_iter: int, reg_param: float) -> DataFrame:
     record = product_track_record(lines)
     featured = lookup_join(lines, record, on="product_id", how="left").fillna(
         {"product_reorder_share": 0.5, "log_product_customers": 0.0}
@@ -96,11 +107,11 @@ def reorder_propensity(fact: DataFrame, max_iter: int = 50, reg_param: float = 0
     )
     model = pipeline.fit(featured.where(F.col("split") == "train"))
     scored = model.transform(featured)
-    return scored.select(
+    return checkpointed(scored.select(
         "order_id",
         "user_id",
         "product_id",
         "split",
         F.col("label").cast("int").alias("reordered"),
         vector_to_array("probability")[1].alias("probability"),
-    )
+    ))
