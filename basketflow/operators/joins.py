@@ -9,6 +9,8 @@ execution can still switch strategy or split skewed partitions at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,30 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def each_has_at_most(frames: Sequence[DataFrame], max_rows: int) -> list[bool]:
+    """``has_at_most`` for several frames, counted together in one job."""
+    parts = [f.limit(max_rows + 1).select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
+    unioned = parts[0]
+    for part in parts[1:]:
+        unioned = unioned.unionByName(part)
+    counts = {r["_frame"]: r["n"] for r in unioned.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
+
+
+def lookup_joins(
+    left: DataFrame,
+    lookups: Sequence[tuple[DataFrame, str, str]],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``left`` to several (lookup, key, how) sides, checking their sizes in one job."""
+    small = each_has_at_most([lookup for lookup, _, _ in lookups], max_broadcast_rows) if max_broadcast_rows > 0 else []
+    out = left
+    for i, (lookup, key, how) in enumerate(lookups):
+        side = F.broadcast(lookup) if small and small[i] else lookup
+        out = out.join(side, on=key, how=how)
+    return out
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,

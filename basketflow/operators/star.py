@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.labels import UNKNOWN, segment_description, segment_label, segment_sort
-from basketflow.operators.joins import lookup_join
+from basketflow.operators.joins import lookup_join, lookup_joins
 
 FACT_COLUMNS = [
     "order_id",
@@ -65,8 +65,7 @@ def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     """Every clean product with its aisle and department names, 'Unknown' when missing."""
     aisle_names = aisles.select("aisle_id", F.col("aisle").alias("aisle_name"))
     dept_names = departments.select("department_id", F.col("department").alias("department_name"))
-    with_aisle = lookup_join(products, aisle_names, on="aisle_id", how="left")
-    with_dept = lookup_join(with_aisle, dept_names, on="department_id", how="left")
+    with_dept = lookup_joins(products, [(aisle_names, "aisle_id", "left"), (dept_names, "department_id", "left")])
     return with_dept.select(
         "product_id",
         "product_name",

@@ -57,3 +57,22 @@ def test_lookup_join_broadcasts_only_proven_small_sides(spark):
     assert "ResolvedHint (strategy=broadcast)" in with_broadcast._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in without._jdf.queryExecution().analyzed().toString()
     assert sorted(with_broadcast.collect()) == sorted(without.collect())
+
+
+def test_several_lookups_are_checked_together(spark):
+    from pyspark.sql import functions as F
+
+    from basketflow.operators.joins import each_has_at_most, lookup_joins
+
+    a = spark.range(0, 5).select(F.col("id").alias("k"))
+    b = spark.range(0, 50).select(F.col("id").alias("k"))
+    empty = spark.range(0, 0).select(F.col("id").alias("k"))
+    assert each_has_at_most([a, b, empty], 10) == [True, False, True]
+    left = spark.range(0, 100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("x"))
+    lookup_a = a.select("k", F.lit("a").alias("la"))
+    lookup_b = b.select("k", F.lit("b").alias("lb"))
+    joined = lookup_joins(left, [(lookup_a, "k", "left"), (lookup_b, "k", "left")], max_broadcast_rows=10)
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert plan.count("ResolvedHint (strategy=broadcast)") == 1
+    rows = {r.k: (r.la, r.lb) for r in joined.collect()}
+    assert rows[3] == ("a", "b") and rows[30] == (None, "b") and rows[70] == (None, None)
