@@ -27,8 +27,12 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 FOLD_CASE = np.arange(256, dtype=np.uint8)
 FOLD_CASE[ord("A") : ord("Z") + 1] += 32
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes between words: the six ASCII white-space bytes.
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+
+#: Bytes between words when punctuation doesn't count: ASCII but for letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 @dataclass
@@ -80,8 +84,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
-    """Split a string column into blocks of texts with their word spans."""
+def word_blocks(
+    texts: pa.Array | pa.ChunkedArray, between: np.ndarray = WHITE_SPACE, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Words]:
+    """Split a string column into blocks of texts with the spans of the words ``between`` sets apart."""
     chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
     base = 0
     for chunk in chunks:
@@ -93,14 +99,14 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTE
             last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
             last = min(max(last, first + 1), len(chunk))
             span = data[offsets[first] : offsets[last]]
-            yield _split(span, offsets[first : last + 1] - offsets[first], slice(base + first, base + last))
+            yield _split(span, between, offsets[first : last + 1] - offsets[first], slice(base + first, base + last))
             first = last
         base += len(chunk)
 
 
-def _split(data: np.ndarray, text_offsets: np.ndarray, rows: slice) -> Words:
+def _split(data: np.ndarray, between: np.ndarray, text_offsets: np.ndarray, rows: slice) -> Words:
     inside = np.empty(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~between[data]
     inside[-1] = False
     begins, stops = inside[:-1].copy(), inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
