@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.llm import quality_rules, source_mix, token_files
+from basketflow.llm import decontaminate, quality_rules, simhash, source_mix, token_files
 from basketflow.llm.storing import stored
 
 
@@ -20,6 +20,16 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_rules.good_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return simhash.without_near_duplicates(docs)
+
+
+def benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return decontaminate.without_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source as often as its share of the words asks for."""
     return source_mix.mix_documents(docs)
@@ -32,6 +42,8 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality),
+    ("SimHash near-dedup", near_duplicates),
+    ("benchmark decontamination", benchmark),
     ("source mix", mix),
     ("token files", tokens),
 ]
