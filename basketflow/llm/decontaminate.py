@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.bitmaps import BITMAP_BITS, leading_bits_bitmap
 from basketflow.llm.storing import stored
 from basketflow.llm.wordhash import PUNCTUATION, gram_hashes, within_text, word_blocks, word_hashes
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.5
-BITMAP_BITS = 23
 
 
 def _item_words(items: DataFrame, length: int) -> DataFrame:
@@ -51,17 +51,6 @@ def _item_words(items: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(split, f"item_id {id_type}, item_words array<bigint>, seeds array<bigint>")
 
 
-def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bit for the leading bits of each seed; at most 2^``BITMAP_BITS`` bits, whatever the number of seeds."""
-    slot = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    found = seeds.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
-    for row in found.collect():
-        bitmap[row["at"]] = row["bits"]
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
-
-
 def _shared_passages(docs: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
     """``doc_id`` and ``passages`` of documents that may share seeds: word hashes, a 0 after each passage."""
     packed = np.packbits(bitmap)
@@ -150,7 +139,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, min_coverage: floa
     """
     tests = stored(_item_words(items, length), "benchmark-words")
     seeds = tests.select("item_id", F.explode("seeds").alias("seed"))
-    found = stored(_shared_passages(docs, _seed_bitmap(seeds), length), "shared-passages")
+    found = stored(_shared_passages(docs, leading_bits_bitmap(seeds), length), "shared-passages")
     found = found.withColumn("passage_id", F.xxhash64("passages"))
     passages = found.groupBy("passage_id").agg(F.first("passages").alias("passages"))
     passages = stored(passages, "distinct-passages")

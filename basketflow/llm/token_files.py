@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.pretokens import PieceDictionary
+from basketflow.llm.storing import stored
 from basketflow.llm.token_counts import read_tokenizer
 from basketflow.sources.locations import work_dir
 
@@ -87,7 +88,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     files = spark.read.parquet(path)
     totals = files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    bases = stored(totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")), "shard-starts")
     return files.join(bases, "shard").select(id_col, (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
