@@ -1,10 +1,9 @@
-"""Join helpers with a checked broadcast.
+"""Joins to lookup tables.
 
-A lookup side is broadcast only after a bounded count proves it holds at
-most ``max_rows`` rows; the count reads at most ``max_rows + 1`` rows, so
-the check itself stays cheap however large the side turns out to be. A side
-over the bound joins with a regular shuffle join, where adaptive query
-execution can still switch strategy or split skewed partitions at run time.
+The lookup sides are plain joins: Spark broadcasts a side when its size
+statistics are under the session's threshold, and adaptive query execution can
+still change the strategy or split skewed partitions at run time. Building a
+query starts no job.
 """
 
 from __future__ import annotations
@@ -12,49 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookups up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def each_has_at_most(frames: Sequence[DataFrame], max_rows: int) -> list[bool]:
-    """``has_at_most`` for several frames, counted together in one job."""
-    parts = [f.limit(max_rows + 1).select(F.lit(i).alias("_frame")) for i, f in enumerate(frames)]
-    unioned = parts[0]
-    for part in parts[1:]:
-        unioned = unioned.unionByName(part)
-    counts = {r["_frame"]: r["n"] for r in unioned.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
-
-
-def lookup_joins(
-    left: DataFrame,
-    lookups: Sequence[tuple[DataFrame, str, str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to several (lookup, key, how) sides, checking their sizes in one job."""
-    small = each_has_at_most([lookup for lookup, _, _ in lookups], max_broadcast_rows) if max_broadcast_rows > 0 else []
-    out = left
-    for i, (lookup, key, how) in enumerate(lookups):
-        side = F.broadcast(lookup) if small and small[i] else lookup
-        out = out.join(side, on=key, how=how)
-    return out
-
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to the lookup ``right``, broadcasting it when it is proven small."""
-    if max_broadcast_rows > 0 and has_at_most(right, max_broadcast_rows):
-        right = F.broadcast(right)
+
+
+def lookup_joins(left: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Join ``left`` to several (lookup, key, how) sides in turn."""
+    for lookup, key, how in lookups:
+        left = left.join(lookup, on=key, how=how)
+    return left
+
+
+def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``left`` to the lookup ``right``."""
     return left.join(right, on=on, how=how)

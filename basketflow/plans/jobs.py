@@ -138,14 +138,9 @@ def build_silver(spark: SparkSession, bronze: RawSources, database: str | None =
     return row_count_report(spark, SILVER_TABLES, database)
 
 
-# The fact is bucketed on the order id: distinct-order KPIs and basket
-# self-joins group or join on it, and an order's lines stay together.
-FACT_BUCKET_KEY = "order_id"
-
-
 def store_fact(fact: DataFrame, database: str | None = None) -> DataFrame:
-    """Store the fact as gold_fact_order_lines, bucketed on the order id."""
-    return replace_table(fact, "gold_fact_order_lines", database, bucket_by=FACT_BUCKET_KEY)
+    """Store the fact as gold_fact_order_lines."""
+    return replace_table(fact, "gold_fact_order_lines", database)
 
 
 def stored_silver(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:

@@ -1,21 +1,20 @@
 """Catalog tables: database selection, full replacement and scans.
 
 Every layer table is rebuilt in full on each run. ``replace_table`` writes a
-DataFrame as a Parquet table that replaces any earlier version and returns
-the stored table, so later steps plan from storage rather than from a long
-lineage. That also makes a rerun after a failure rebuild the same rows.
-
-Tables are written at an explicit location inside their database's folder.
-A catalog that does not outlive the session (the default in-memory one)
-forgets its tables while their folders stay behind; writing to the location
-with overwrite replaces such leftovers instead of refusing to create the
-table.
+new version of a table into a folder of its own and then points the table at
+it. Versions that other queries still read stay in place, so a rebuild never
+takes files from under them; retention is left to the owner of the storage.
 """
 
 from __future__ import annotations
 
+from threading import Lock
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+_pointing = Lock()
+
 
 def use_database(spark: SparkSession, name: str) -> None:
     """Create database ``name`` if it is missing and make it current."""
@@ -34,29 +33,21 @@ def table_location(spark: SparkSession, name: str, database: str | None = None)
     return f"{root}/{name}"
 
 
-def replace_table(
-    df: DataFrame, name: str, database: str | None = None, bucket_by: str | None = None, buckets: int | None = None
-) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing any earlier one; return the stored table.
+def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Store ``df`` as a new version of table ``name``; return that version.
 
-    With ``bucket_by`` the table is bucketed on that column into ``buckets``
-    buckets (the session's shuffle partition count by default). Rows are
-    hash-partitioned on the column first, with the same hash the buckets
-    use, so each bucket is written as one file; later joins and aggregates
-    on the column read co-located buckets instead of shuffling the table.
+    The result reads this version even after the table has moved on to a later
+    one. Of several jobs that replace a table at the same time, the last one
+    to finish decides what the table shows.
     """
     spark = df.sparkSession
-    target = qualified(name, database)
-    location = table_location(spark, name, database)
-    writer_input = df
-    if bucket_by:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer_input = df.repartition(buckets, bucket_by)
-    writer = writer_input.write.format("parquet").mode("overwrite").option("path", location)
-    if bucket_by:
-        writer = writer.bucketBy(buckets, bucket_by)
-    writer.saveAsTable(target)
-    return spark.table(target)
+    location = f"{table_location(spark, name, database)}/version-{uuid4().hex}"
+    df.write.parquet(location)
+    stored = spark.read.schema(df.schema).parquet(location)
+    with _pointing:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
+        spark.catalog.createTable(f"{database}.{name}" if database else name, path=location, source="parquet")
+    return stored
 
 
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:

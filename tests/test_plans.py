@@ -44,35 +44,20 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "order_dow" not in total
 
 
-def test_lookup_join_broadcasts_only_proven_small_sides(spark):
-    from pyspark.sql import functions as F
-
-    from basketflow.operators.joins import has_at_most, lookup_join
-
-    big = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("v"))
-    small = spark.range(0, 10).select(F.col("id").alias("k"), F.lit("x").alias("w"))
-    assert has_at_most(small, 10) and not has_at_most(small, 9)
-    with_broadcast = lookup_join(big, small, "k", max_broadcast_rows=100)
-    without = lookup_join(big, small, "k", max_broadcast_rows=5)
-    assert "ResolvedHint (strategy=broadcast)" in with_broadcast._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in without._jdf.queryExecution().analyzed().toString()
-    assert sorted(with_broadcast.collect()) == sorted(without.collect())
-
-
-def test_several_lookups_are_checked_together(spark):
-    from pyspark.sql import functions as F
-
-    from basketflow.operators.joins import each_has_at_most, lookup_joins
-
-    a = spark.range(0, 5).select(F.col("id").alias("k"))
-    b = spark.range(0, 50).select(F.col("id").alias("k"))
-    empty = spark.range(0, 0).select(F.col("id").alias("k"))
-    assert each_has_at_most([a, b, empty], 10) == [True, False, True]
-    left = spark.range(0, 100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("x"))
-    lookup_a = a.select("k", F.lit("a").alias("la"))
-    lookup_b = b.select("k", F.lit("b").alias("lb"))
-    joined = lookup_joins(left, [(lookup_a, "k", "left"), (lookup_b, "k", "left")], max_broadcast_rows=10)
-    plan = joined._jdf.queryExecution().analyzed().toString()
-    assert plan.count("ResolvedHint (strategy=broadcast)") == 1
-    rows = {r.k: (r.la, r.lb) for r in joined.collect()}
-    assert rows[3] == ("a", "b") and rows[30] == (None, "b") and rows[70] == (None, None)
+def test_lookup_joins_keep_unmatched_rows(spark):
+    from basketflow.operators.joins import lookup_join, lookup_joins
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    names = spark.createDataFrame([(1, "one")], "k int, name string")
+    marks = spark.createDataFrame([(2, "two")], "k int, mark string")
+    assert [tuple(r) for r in lookup_join(left, names, "k").collect()] == [(1, "a", "one")]
+    joined = lookup_joins(left, [(names, "k", "left"), (marks, "k", "left")])
+    assert {(r.v, r.name, r.mark) for r in joined.collect()} == {("a", "one", None), ("b", None, "two"), ("c", None, None)}
+
+
+def test_replaced_table_stays_readable(spark):
+    from basketflow.sources.catalog import replace_table, scan_table
+
+    held = replace_table(spark.range(3).toDF("id"), "versions")
+    replace_table(spark.range(5).toDF("id"), "versions")
+    assert held.count() == 3 and scan_table(spark, "versions").count() == 5
