@@ -2,7 +2,7 @@
 
     python -m basketflow list
     python -m basketflow run kpi_top_products /data/raw [--output /data/out/top --format parquet]
-    python -m basketflow refresh /data/raw [--database grocery_lakehouse]
+    python -m basketflow refresh /data/raw [--database grocery_lakehouse] [--csv [--multi-line]]
 
 ``run`` shows the first rows of a query, or writes the whole result to
 ``--output`` as Parquet or headed CSV. The session comes from the usual
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from basketflow.plans import jobs, queries
 from basketflow.sources.export import export_csv
-from basketflow.sources.raw import load_sources
+from basketflow.sources.raw import load_csv_sources, load_sources
 
 
 def query_names() -> list[str]:
@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="rebuild bronze, silver, checks, star, KPIs and sample")
     refresh.add_argument("data_dir")
     refresh.add_argument("--database", default=jobs.DEFAULT_DATABASE)
+    refresh.add_argument("--csv", action="store_true", help="read <name>.csv files instead of Parquet")
+    refresh.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(args.rows, truncate=False)
     else:
-        jobs.full_refresh(spark, load_sources(spark, args.data_dir), args.database).show(100, truncate=False)
+        sources = load_csv_sources(spark, args.data_dir, multiLine=args.multi_line) if args.csv else load_sources(spark, args.data_dir)
+        jobs.full_refresh(spark, sources, args.database).show(100, truncate=False)
 
 
 if __name__ == "__main__":

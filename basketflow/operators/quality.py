@@ -39,6 +39,9 @@ KEY_COLUMNS: dict[str, list[str]] = {
 }
 CHECK_ORDER = ["aisles", "departments", "order_lines", "orders", "products"]
 
+# White space of every kind that Unicode knows.
+WHITE_SPACE = r"[\x09-\x0D\x{85}\p{Z}]+"
+
 
 def null_profile(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:
     """Rows (table_name, column_name, total_rows, non_null) from one aggregate."""
@@ -58,6 +61,26 @@ def null_profile(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFra
     )
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, values, distinct values and, for text columns, characters over all values.
+
+    Equal values are counted together before the shuffle, so a column with few
+    values or a very common one costs little.
+    """
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns))
+    counted = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+    is_text = {name: kind == "string" for name, kind in df.dtypes}
+    every = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n long")
+    characters = F.coalesce(F.sum(F.col("n") * F.length("value")), F.lit(0))
+    return counted.unionByName(every).groupBy("column_name").agg(
+        F.lit(table_name).alias("table_name"),
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+        F.when(F.col("column_name").isin([c for c in df.columns if is_text[c]]), characters).alias("characters"),
+    ).select("table_name", "column_name", "row_count", "non_null", "distinct_values", "characters")
+
+
 def key_text(keys: Sequence[str]) -> Column:
     """A key as text: the id itself, or composite ids joined by ':'."""
     if len(keys) == 1:
@@ -172,13 +195,13 @@ def sequence_gaps(orders: DataFrame) -> DataFrame:
 def text_anomalies(names: DataFrame, catalogue: str, name_col: str) -> DataFrame:
     """Distinct raw names that carry surrounding white space or collide after folding.
 
-    ``norm`` is the name with leading and trailing white space removed and
-    lower-cased. A name is reported when it differs from its trimmed form, or
+    ``norm`` is the name without leading and trailing white space of any kind,
+    in lower case; both small sigmas count as one letter. A name is reported when it differs from its trimmed form, or
     when another distinct raw name of the same catalogue has the same norm.
     """
-    trimmed = F.regexp_replace(F.col("raw_name"), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col("raw_name"), rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
     distinct_names = names.select(F.col(name_col).alias("raw_name")).distinct()
-    with_norm = distinct_names.select("raw_name", trimmed.alias("trimmed"), F.lower(trimmed).alias("norm"))
+    with_norm = distinct_names.select("raw_name", trimmed.alias("trimmed"), F.translate(F.lower(trimmed), "ς", "σ").alias("norm"))
     shared = with_norm.groupBy("norm").agg(F.count(F.lit(1)).alias("variants"))
     joined = with_norm.join(shared, on="norm", how="inner")
     return joined.where((F.col("raw_name") != F.col("trimmed")) | (F.col("variants") > 1)).select(

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import kpis, sampling, star
+from basketflow.operators.quality import column_profile
 from basketflow.operators.ranking import sort_by_measure
-from basketflow.plans.checks import quality_summary
+from basketflow.plans.checks import quality_summary, union_all
 from basketflow.plans.layers import Medallion
-from basketflow.sources.catalog import qualified, replace_table, use_database
+from basketflow.sources.catalog import replace_table, scan_table, use_database
 from basketflow.sources.export import export_csv
 from basketflow.sources.raw import RawSources, require_columns
 
@@ -100,7 +101,7 @@ KPI_TABLES: dict[str, tuple[Callable[[Star], DataFrame], str | None, list[str]]]
 def row_count_report(spark: SparkSession, tables: list[str], database: str | None = None) -> DataFrame:
     """Rows (table_name, row_count) counted from the stored tables."""
     parts = [
-        spark.table(qualified(t, database)).agg(F.count(F.lit(1)).alias("row_count")).select(
+        scan_table(spark, t, database).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in tables
@@ -125,9 +126,14 @@ def ingest_bronze(spark: SparkSession, raw: RawSources, database: str | None = N
     return row_count_report(spark, [BRONZE_TABLES[n] for n in sources], database)
 
 
+def profile_bronze(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Rows, values, distinct values and characters of every column of the stored bronze tables."""
+    return union_all([column_profile(scan_table(spark, name, database), name) for name in BRONZE_TABLES.values()])
+
+
 def stored_bronze(spark: SparkSession, database: str | None = None) -> RawSources:
     """The bronze tables of ``database`` as raw sources."""
-    return RawSources(**{name: spark.table(qualified(t, database)) for name, t in BRONZE_TABLES.items()})
+    return RawSources(**{name: scan_table(spark, t, database) for name, t in BRONZE_TABLES.items()})
 
 
 def build_silver(spark: SparkSession, bronze: RawSources, database: str | None = None) -> DataFrame:
@@ -144,7 +150,7 @@ def store_fact(fact: DataFrame, database: str | None = None) -> DataFrame:
 
 
 def stored_silver(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
-    return {t: spark.table(qualified(t, database)) for t in SILVER_TABLES}
+    return {t: scan_table(spark, t, database) for t in SILVER_TABLES}
 
 
 def build_star(spark: SparkSession, silver_tables: dict[str, DataFrame], database: str | None = None) -> DataFrame:
@@ -162,10 +168,10 @@ def build_star(spark: SparkSession, silver_tables: dict[str, DataFrame], databas
 def stored_star(spark: SparkSession, database: str | None = None, orders: DataFrame | None = None) -> Star:
     """The stored star tables; ``orders`` defaults to the stored silver orders."""
     return Star(
-        fact=spark.table(qualified("gold_fact_order_lines", database)),
-        products=spark.table(qualified("gold_dim_products", database)),
-        customers=spark.table(qualified("gold_dim_customers", database)),
-        orders=orders if orders is not None else spark.table(qualified("silver_orders", database)),
+        fact=scan_table(spark, "gold_fact_order_lines", database),
+        products=scan_table(spark, "gold_dim_products", database),
+        customers=scan_table(spark, "gold_dim_customers", database),
+        orders=orders if orders is not None else scan_table(spark, "silver_orders", database),
     )
 
 
@@ -185,7 +191,7 @@ def build_kpis(spark: SparkSession, gold: Star, database: str | None = None, par
 
 def read_kpi_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """A stored KPI table, re-sorted when it is a ranking."""
-    df = spark.table(qualified(name, database))
+    df = scan_table(spark, name, database)
     _, measure, ties = KPI_TABLES[name]
     if measure:
         df = sort_by_measure(df, measure, ties)
@@ -209,7 +215,7 @@ def export_for_validation(spark: SparkSession, out_dir: str, database: str | Non
     written = {}
     for name in [SAMPLE_TABLE, *KPI_TABLES]:
         path = f"{out_dir.rstrip('/')}/{name}"
-        df = spark.table(qualified(name, database))
+        df = scan_table(spark, name, database)
         if name in KPI_TABLES:
             df = read_kpi_table(spark, name, database)
         export_csv(df, path)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.models import customers as customer_models
-from basketflow.models import propensity, recommend
+from basketflow.models import evaluation, propensity, recommend
 from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
 from basketflow.operators.ranking import sort_by_measure
-from basketflow.plans import jobs
+from basketflow.plans import deliveries, jobs
 from basketflow.plans.checks import (
     orphan_counts,
     quality_summary,
@@ -27,7 +27,7 @@ from basketflow.plans.checks import (
     union_all,
 )
 from basketflow.plans.layers import Medallion
-from basketflow.sources.catalog import replace_table
+from basketflow.sources.catalog import preview, replace_table
 from basketflow.sources.export import read_exported
 from basketflow.sources.locations import source_tag, work_dir
 from basketflow.sources.raw import load_sources, read_parquet_source
@@ -97,7 +97,7 @@ def order_field_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line fact, stored as gold_fact_order_lines (bucketed on the order id)."""
+    """The order-line fact, stored as gold_fact_order_lines."""
     return jobs.store_fact(_layers(spark, data_dir).fact)
 
 
@@ -453,7 +453,11 @@ def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact line of the sampled customers with attributes, stored as the sample table."""
     m = _layers(spark, data_dir)
-    sample = sampling.validation_sample(m.fact, m.dim_customers, m.dim_products)
+    # Only the sampled customers' orders meet the lines; the sample is bounded, so it can be broadcast.
+    chosen = sampling.sample_customers(m.silver_orders.select("user_id").distinct())
+    orders = m.silver_orders.join(F.broadcast(chosen), "user_id", "left_semi")
+    fact = star.fact_order_lines(m.silver_order_lines, orders)
+    sample = sampling.validation_sample(fact, star.dim_customers(orders), m.dim_products)
     return _publish(sample, jobs.SAMPLE_TABLE)
 
 
@@ -508,6 +512,38 @@ def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported(spark, written[jobs.SAMPLE_TABLE], sample_schema)
 
 
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of each bronze and silver table, for a quick look after loading."""
+    m = _layers(spark, data_dir)
+    tables = {jobs.BRONZE_TABLES[name]: df for name, df in m.raw.as_dict().items() if name != "kpi_expected"}
+    return union_all([preview(df, name) for name, df in (tables | m.silver_tables()).items()])
+
+
+# Later deliveries
+
+
+def _extra_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def refresh_star_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply later deliveries of new and corrected orders to the stored star schema; return the fact."""
+    raw = _layers(spark, data_dir).raw
+    lines = raw.order_lines.unionByName(_extra_table(spark, data_dir, "held_out_lines"))
+    return deliveries.refresh_star(lines, raw.shop_orders, _extra_table(spark, data_dir, "order_deliveries"))
+
+
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's dimension row, with the deliveries that began and ended it."""
+    orders = _layers(spark, data_dir).raw.shop_orders
+    return deliveries.customer_history(orders, _extra_table(spark, data_dir, "order_deliveries"))
+
+
+def quality_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report before any delivery and after each one."""
+    return deliveries.quality_history(load_sources(spark, data_dir), _extra_table(spark, data_dir, "order_deliveries"))
+
+
 # Basket analysis
 
 
@@ -628,6 +664,14 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_unbought(_layers(spark, data_dir).fact)
 
 
+def next_basket_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers whose next basket holds a favourite, or a recommended, product."""
+    m = _layers(spark, data_dir)
+    baskets_after = evaluation.next_baskets(m.raw.shop_orders, _extra_table(spark, data_dir, "held_out_lines"))
+    favourites, recommended = behaviour.user_favourites(m.fact), recommend.recommend_unbought(m.fact)
+    return evaluation.hit_rates(baskets_after, m.fact, favourite=favourites, recommendation=recommended)
+
+
 def reorder_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted chance that each order line is a reorder, with a held-out split."""
     return propensity.reorder_propensity(_layers(spark, data_dir).fact)
@@ -656,3 +700,9 @@ def first_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_size_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and mean basket size per hour of day."""
     return behaviour.basket_size_by_hour(_layers(spark, data_dir).fact)
+
+
+def reorder_interval_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days between a customer's successive purchases of the same product."""
+    m = _layers(spark, data_dir)
+    return behaviour.reorder_intervals(m.silver_orders, m.silver_order_lines)

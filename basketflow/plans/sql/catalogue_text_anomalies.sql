@@ -5,8 +5,8 @@ names AS (
 ),
 normed AS (
     SELECT catalogue, raw_name,
-           regexp_replace(raw_name, '^\s+|\s+$', '', 'g') AS trimmed,
-           lower(regexp_replace(raw_name, '^\s+|\s+$', '', 'g')) AS norm
+           regexp_replace(raw_name, '^[\x09-\x0D\x{85}\p{Z}]+|[\x09-\x0D\x{85}\p{Z}]+$', '', 'g') AS trimmed,
+           translate(lower(regexp_replace(raw_name, '^[\x09-\x0D\x{85}\p{Z}]+|[\x09-\x0D\x{85}\p{Z}]+$', '', 'g')), 'ς', 'σ') AS norm
     FROM names
 ),
 shared AS (SELECT catalogue, norm, count(*) AS variants FROM normed GROUP BY catalogue, norm)

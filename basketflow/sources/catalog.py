@@ -12,6 +12,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _pointing = Lock()
 
@@ -55,8 +56,9 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
     return spark.table(qualified(name, database))
 
 
-def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
-    """A few rows of a table; pass ``order_by`` for a repeatable choice."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)
+def preview(df: DataFrame, table_name: str, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a table as text, numbered from 1; all rows if it has fewer."""
+    fields = F.array(*(F.col(c).cast("string") for c in df.columns))
+    shown = df.limit(n).agg(F.collect_list(fields).alias("rows"))
+    numbered = shown.select(F.posexplode("rows").alias("place", "fields"))
+    return numbered.select(F.lit(table_name).alias("table_name"), (F.col("place") + 1).alias("row_no"), "fields")

@@ -11,8 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketflow.sources.export import CSV_OPTIONS, EMPTY_MARKER
+
 S = T.StringType()
 
 # Required columns and their raw types, per source.
@@ -72,22 +75,23 @@ def read_parquet_source(spark: SparkSession, data_dir: str, source: str) -> Data
 
 
 def read_csv_text(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read a headed CSV file with every column as text and nothing dropped.
+    """Read a headed CSV file with every column as text, exactly as delivered.
 
-    Quotes inside quoted fields are doubled (``escape='"'``), so product names
-    holding commas and quotes keep their columns. Callers can override any
-    option.
+    An empty field is NULL and ``""`` is an empty text. Quotes inside quoted
+    fields are doubled. Large files are read in parts by many tasks; a file
+    whose fields hold line breaks needs ``multiLine=True``, which reads each
+    file in one task. Callers can override any other option too.
     """
-    opts = {"header": "true", "inferSchema": "false", "escape": '"', "multiLine": "true"}
-    opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts).csv(path)
+    settings = CSV_OPTIONS | {"multiLine": "false", "emptyValue": EMPTY_MARKER}
+    df = spark.read.options(**settings).options(**{k: str(v) for k, v in options.items()}).csv(path)
+    return df.select(*(F.when(F.col(f"`{c}`") == EMPTY_MARKER, "").otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns))
 
 
 def read_csv_typed(spark: SparkSession, path: str, source: str, **options) -> DataFrame:
-    """Read a headed CSV file with the raw schema of ``source`` (typed sources)."""
-    opts = {"header": "true", "escape": '"', "multiLine": "true"}
-    opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.schema(RAW_SCHEMAS[source]).options(**opts).csv(path)
+    """Read a headed CSV file with the column types of ``source``, matched by name; unreadable numbers are NULL."""
+    text = require_columns(read_csv_text(spark, path, **options), source)
+    types = {f.name.lower(): f.dataType for f in RAW_SCHEMAS[source].fields}
+    return text.select(*(F.col(f"`{c}`").try_cast(types.get(c.lower(), S)).alias(c) for c in text.columns))
 
 
 @dataclass(frozen=True)

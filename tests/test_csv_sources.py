@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from basketflow.__main__ import main
 from basketflow.plans import jobs
 from basketflow.plans.layers import Medallion
 from basketflow.sources.raw import load_csv_sources, load_sources
@@ -63,3 +64,12 @@ def test_full_refresh_from_csv(spark, scratch):
     assert report["bronze_products"] == 5
     assert report["silver_orders"] == 6
     assert report["gold_top_products_by_orders"] == 3
+
+
+def test_refresh_command_reads_csv_and_keeps_empty_text(spark, scratch):
+    csv_dir = scratch / "tiny_csv_command"
+    csv_dir.mkdir()
+    for name, text in (CSV_TEXT | {"aisles": 'aisle,aisle_id\nfruit,1\n"",2\n,3\n'}).items():
+        (csv_dir / f"{name}.csv").write_text(text, encoding="utf-8")
+    main(["refresh", str(csv_dir), "--database", "csv_command_db", "--csv"])
+    assert rows(spark.table("csv_command_db.silver_aisles")) == [("1", "fruit"), ("2", "")]
