@@ -180,7 +180,8 @@ def products_never_ordered(products: DataFrame, lines: DataFrame) -> DataFrame:
 def user_favourites(fact: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` most bought product ids, ties by product id text."""
     counted = fact.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
-    ranked = top_n_per_group(counted, ["user_id"], [("lines", True), ("product_id", False)], n)
+    # One row per product at most, so a customer needs no spreading.
+    ranked = top_n_per_group(counted, ["user_id"], [("lines", True), ("product_id", False)], n, spread=1)
     return ranked.select("user_id", "rank", "product_id", "lines")
 
 

@@ -513,10 +513,14 @@ def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five rows of each bronze and silver table, for a quick look after loading."""
+    """Five rows of each bronze and silver table, for a quick look after loading.
+
+    Silver products are left out: they look like bronze ones.
+    """
     m = _layers(spark, data_dir)
     tables = {jobs.BRONZE_TABLES[name]: df for name, df in m.raw.as_dict().items() if name != "kpi_expected"}
-    return union_all([preview(df, name) for name, df in (tables | m.silver_tables()).items()])
+    tables |= {name: df for name, df in m.silver_tables().items() if name != "silver_products"}
+    return union_all([preview(df, name) for name, df in tables.items()])
 
 
 # Later deliveries

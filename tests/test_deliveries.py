@@ -73,6 +73,7 @@ def test_preview(spark, delivered):
     rows = q.preview_tables(spark, delivered).collect()
     shown = {(r.table_name, r.row_no): r.fields for r in rows}
     assert len(shown) == len(rows)
+    assert len({r.table_name for r in rows}) == 9
     assert sorted(n for table, n in shown if table == "bronze_orders") == [1, 2, 3, 4, 5]
     assert sorted(shown[("silver_aisles", n)] for n in (1, 2)) == [["1", "fruit"], ["2", "yogurt"]]
 
