@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.models import customers as customer_models
-from basketflow.models import evaluation, propensity, recommend
+from basketflow.models import evaluation, next_basket, propensity, recommend
 from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
 from basketflow.operators.ranking import sort_by_measure
 from basketflow.plans import deliveries, jobs
@@ -676,6 +676,12 @@ def next_basket_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.hit_rates(baskets_after, m.fact, favourite=favourites, recommendation=recommended)
 
 
+def predict_next_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products each customer is likely to buy again in their next order."""
+    m = _layers(spark, data_dir)
+    return next_basket.predict_next_baskets(m.fact, m.raw.shop_orders, _extra_table(spark, data_dir, "held_out_lines"))
+
+
 def reorder_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted chance that each order line is a reorder, with a held-out split."""
     return propensity.reorder_propensity(_layers(spark, data_dir).fact)

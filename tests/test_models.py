@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketflow.models import propensity, recommend
+from basketflow.models import next_basket, propensity, recommend
 from basketflow.plans import queries as q
 
 
@@ -69,3 +69,39 @@ def test_propensity_beats_chance_on_held_out_customers(spark, small_dir):
     auc = _auc([r.reordered for r in test], [r.probability for r in test])
     assert auc > 0.65
     assert propensity.HOLDOUT_BUCKETS == 5
+
+
+def _mean_f1(wanted, predicted):
+    return sum(2 * len(wanted[o] & predicted.get(o, set())) / (len(wanted[o]) + len(predicted.get(o, ()))) for o in wanted) / len(wanted)
+
+
+def _sets(pairs):
+    found = {}
+    for key, value in pairs:
+        found.setdefault(key, set()).add(value)
+    return found
+
+
+def test_next_baskets_beat_repeating_the_last_order(spark, small_dir):
+    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet").where("eval_set = 'test' and user_id is not null").select("order_id", "user_id").distinct()
+    lines = spark.read.parquet(f"{small_dir}/held_out_lines.parquet").selectExpr("string(order_id) order_id", "string(product_id) product_id")
+    wanted = _sets(lines.where("product_id is not null").join(orders, "order_id").select("order_id", "product_id").collect())
+    fact = q.fact_order_lines(spark, small_dir)
+    newest = fact.groupBy("user_id").agg(F.max("order_number").alias("order_number"))
+    last = _sets(fact.join(newest, ["user_id", "order_number"]).join(orders.withColumnRenamed("order_id", "next"), "user_id").select("next", "product_id").collect())
+    rows = q.predict_next_baskets(spark, small_dir).collect()
+    assert len(rows) == len(set(rows))
+    bought = {tuple(r) for r in fact.select("user_id", "product_id").distinct().collect()}
+    assert {(r.user_id, r.product_id) for r in rows} <= bought
+    assert _mean_f1(wanted, _sets((r.order_id, r.product_id) for r in rows)) > _mean_f1(wanted, last)
+
+
+def test_next_baskets_without_known_ones(spark):
+    # Made-up shopper who buys "a" in every order and "b" once.
+    fact = spark.createDataFrame(
+        [("1", "u", "a", 1), ("2", "u", "a", 2), ("3", "u", "a", 3), ("1", "u", "b", 1)],
+        "order_id string, user_id string, product_id string, order_number int",
+    )
+    orders = spark.createDataFrame([("4", "u", "test"), ("4", "u", "test"), ("5", None, "test")], "order_id string, user_id string, eval_set string")
+    nothing = spark.createDataFrame([], "order_id int, product_id int")
+    assert [tuple(r) for r in next_basket.predict_next_baskets(fact, orders, nothing).collect()] == [("4", "u", "a")]
