@@ -1,13 +1,8 @@
-"""Approximate distinct counts, quantiles and heavy hitters.
+"""Distinct counts, approximate quantiles and heavy hitters.
 
-Distinct customers are counted with mergeable HyperLogLog sketches
-(``hll_sketch_agg``). A sketch is built per product with map-side partial
-aggregation, so neither a hot product nor a hot customer concentrates work,
-and department counts merge the per-product sketches (``hll_union_agg``)
-after a join that sees one row per product, not one per line. Sketches are
-within about 1% at ``lg_k=14``; for groups whose estimate is small, where
-an exact answer is cheap and expected, the estimate is replaced by an exact
-distinct count over just the lines of those groups.
+Distinct customers are counted exactly: repeated (product, customer) pairs
+collapse on each task before the shuffle, and the pairs of a hot product are
+spread over all tasks, so an exact count costs no more than a sketch.
 
 Quantiles use Spark's Greenwald-Khanna ``percentile_approx``, whose rank
 error is at most ``N / accuracy``. Heavy hitters are exact per-product
@@ -20,73 +15,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.joins import lookup_join
 from basketflow.operators.ranking import top_k
 from basketflow.operators.star import attach_products
-from basketflow.sources.locations import checkpointed
 
-LG_K = 14
-# Estimates below this are replaced with exact counts.
-EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
 
 
-def _with_exact_small(
-    estimates: DataFrame, pairs: DataFrame, key: str, value: str, out: str, exact_below: int
-) -> DataFrame:
-    """Replace estimates under ``exact_below`` with exact distinct counts from ``pairs``."""
-    small = estimates.where(F.col(out) < exact_below).select(key)
-    exact = (
-        lookup_join(pairs, small, on=key, how="left_semi")
-        .groupBy(key)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = estimates.join(exact, on=key, how="left")
-    return joined.select(key, F.coalesce(F.col("_exact"), F.col(out)).cast("long").alias(out))
+def distinct_per_product(fact: DataFrame, value: str = "user_id") -> DataFrame:
+    """Per product id: its number of distinct ``value``s, as ``approx_customers``."""
+    pairs = fact.select("product_id", value).distinct()
+    return pairs.groupBy("product_id").agg(F.count(value).alias("approx_customers"))
 
 
-def approx_distinct_per_product(
-    fact: DataFrame, value: str = "user_id", lg_k: int = LG_K, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per product id: estimated distinct ``value``s (exact below ``exact_below``).
-
-    The (product, customer) pairs feed both the sketches and the exact pass
-    for small groups, so they are computed once and kept while both run.
-    """
-    pairs = fact.select("product_id", value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        estimates = pairs.groupBy("product_id").agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("approx_customers")
-        )
-        return checkpointed(_with_exact_small(estimates, pairs, "product_id", value, "approx_customers", exact_below))
-    finally:
-        pairs.unpersist()
-
-
-def approx_distinct_by_product_attribute(
-    fact: DataFrame,
-    products: DataFrame,
-    attribute: str,
-    value: str = "user_id",
-    lg_k: int = LG_K,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Per product attribute: estimated distinct ``value``s, merging per-product sketches."""
-    pairs = fact.select("product_id", value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lookup = products.select("product_id", attribute)
-        sketches = pairs.groupBy("product_id").agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
-        merged = attach_products(sketches, lookup).groupBy(attribute).agg(
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers")
-        )
-        small_pairs = attach_products(pairs, lookup)
-        return checkpointed(_with_exact_small(merged, small_pairs, attribute, value, "approx_customers", exact_below))
-    finally:
-        pairs.unpersist()
+def distinct_by_product_attribute(fact: DataFrame, products: DataFrame, attribute: str, value: str = "user_id") -> DataFrame:
+    """Per product attribute: the number of distinct ``value``s over its products, as ``approx_customers``."""
+    pairs = attach_products(fact.select("product_id", value).distinct(), products.select("product_id", attribute).distinct())
+    return pairs.select(attribute, value).distinct().groupBy(attribute).agg(F.count(value).alias("approx_customers"))
 
 
 def approx_quantiles(

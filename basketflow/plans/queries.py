@@ -572,13 +572,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per product id."""
-    return sketches.approx_distinct_per_product(_layers(spark, data_dir).fact)
+    return sketches.distinct_per_product(_layers(spark, data_dir).fact)
 
 
 def approx_distinct_customers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per department."""
     m = _layers(spark, data_dir)
-    return sketches.approx_distinct_by_product_attribute(m.fact, m.dim_products, "department_name")
+    return sketches.distinct_by_product_attribute(m.fact, m.dim_products, "department_name")
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_distinct_counts_large_groups(spark):
     df = spark.range(0, 60000).select(
         (F.col("id") % 3).cast("string").alias("product_id"), (F.col("id") % 25000).cast("string").alias("user_id")
     )
-    rows = {r.product_id: r.approx_customers for r in sketches.approx_distinct_per_product(df).collect()}
+    rows = {r.product_id: r.approx_customers for r in sketches.distinct_per_product(df).collect()}
     for est in rows.values():
         assert abs(est - 20000) <= 0.05 * 20000
 
