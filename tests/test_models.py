@@ -105,3 +105,13 @@ def test_next_baskets_without_known_ones(spark):
     orders = spark.createDataFrame([("4", "u", "test"), ("4", "u", "test"), ("5", None, "test")], "order_id string, user_id string, eval_set string")
     nothing = spark.createDataFrame([], "order_id int, product_id int")
     assert [tuple(r) for r in next_basket.predict_next_baskets(fact, orders, nothing).collect()] == [("4", "u", "a")]
+
+
+def test_candidates_leave_enough_unbought_products(spark):
+    # Made-up factors: a customer's taste for product i grows with i.
+    customers = spark.createDataFrame([(0, [1.0], 3), (1, [2.0], 0), (2, [1.5], 500)], "user_idx int, taste array<double>, bought long")
+    products = spark.createDataFrame([(i, [float(i)]) for i in range(100)], "item_idx int, appeal array<double>")
+    found = recommend.candidate_products(customers, products, extra=5, groups=2).collect()
+    per_customer = {u: {r.item_idx: r.score for r in found if r.user_idx == u} for u in range(3)}
+    assert set(per_customer[0]) == set(range(92, 100)) and set(per_customer[1]) == set(range(95, 100))
+    assert per_customer[1][99] == 198.0 and len(per_customer[2]) == 100
