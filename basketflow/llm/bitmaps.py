@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.wordhash import gram_hashes, within_text, word_blocks, word_hashes
+
 BITMAP_BITS = 23
+REPEATED_BITS = 27
+BUCKET_BITS = 10
+KEPT_BYTES = 5
 
 
 def leading_bits_bitmap(hashes: DataFrame) -> np.ndarray:
@@ -23,3 +31,48 @@ def leading_bits_bitmap(hashes: DataFrame) -> np.ndarray:
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.int64)
     bitmap[table.column("at").to_numpy()] = table.column("bits").to_numpy()
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
+
+
+def repeated_grams_bitmap(texts: DataFrame, length: int) -> np.ndarray:
+    """A flag for each value of the leading ``REPEATED_BITS`` bits: whether a run of ``length`` words that several rows hold has it.
+
+    Words are compared without ASCII case. Each block of texts sends the hashes
+    of its distinct runs, cut to ``KEPT_BYTES`` bytes after the bits that name their
+    bucket, and sends those that several of its texts hold twice. What reaches a bucket twice is
+    repeated. A few more flags may be set, never too few.
+    """
+    buckets, kept_bits = 1 << BUCKET_BITS, 8 * KEPT_BYTES
+    flags = 1 << (REPEATED_BITS - BUCKET_BITS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_blocks(batch.column(0)):
+                inside = np.flatnonzero(within_text(words, length))
+                grams = gram_hashes(word_hashes(words, fold_case=True), length)[inside]
+                order = np.argsort(grams, kind="stable")
+                grams, owner = grams[order], words.owner()[inside][order]
+                same = grams[1:] == grams[:-1]
+                several = np.unique(grams[1:][same & (owner[1:] != owner[:-1])])
+                sent = np.sort(np.concatenate([grams[np.append(True, ~same)[: len(grams)]], several]))
+                edges = np.searchsorted(sent >> np.uint64(64 - BUCKET_BITS), np.arange(buckets + 1, dtype=np.uint64))
+                cut = (sent >> np.uint64(64 - BUCKET_BITS - kept_bits)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]
+                offsets = pa.py_buffer((edges * KEPT_BYTES).astype(np.int32).tobytes())
+                packed = pa.Array.from_buffers(pa.binary(), buckets, [None, offsets, pa.py_buffer(cut.tobytes())])
+                filled = np.flatnonzero(np.diff(edges))
+                yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), packed.take(pa.array(filled))], ["bucket", "grams"])
+
+    def repeated(table: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(table.column("grams").to_pylist()), dtype=np.uint8).reshape(-1, KEPT_BYTES)
+        grams = np.zeros((len(data), 8), dtype=np.uint8)
+        grams[:, :KEPT_BYTES] = data
+        grams = np.sort(grams.view("<u8").ravel())
+        found = np.zeros(flags, dtype=bool)
+        found[grams[1:][grams[1:] == grams[:-1]] >> np.uint64(kept_bits - REPEATED_BITS + BUCKET_BITS)] = True
+        return pa.table({"bucket": table.column("bucket")[:1], "flags": pa.array([np.packbits(found).tobytes()], pa.binary())})
+
+    packed = texts.mapInArrow(pack, "bucket int, grams binary")
+    table = packed.groupBy("bucket").applyInArrow(repeated, "bucket int, flags binary").toArrow()
+    bitmap = np.zeros((buckets, flags), dtype=bool)
+    for bucket, found in zip(table.column("bucket").to_pylist(), table.column("flags").to_pylist()):
+        bitmap[bucket] = np.unpackbits(np.frombuffer(found, dtype=np.uint8))
+    return bitmap.ravel()
