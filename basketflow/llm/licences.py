@@ -3,7 +3,8 @@
 Every line of a text is a paragraph. A logistic regression on word n-grams,
 sparse through its L1 penalty, tells licence families from each other and from
 ordinary text. It learns from the notices below, and from a bounded sample of
-the corpus's own paragraphs as ordinary text. A prediction stands if the
+the corpus's own paragraphs as ordinary text, each distinct one once and
+without those that match a notice. A prediction stands if the
 paragraph also holds most words of one of the family's notices. What looks
 like a licence beyond a limit calibrated on ordinary paragraphs, but is no
 known notice, is ``unknown``.
@@ -15,6 +16,7 @@ changes no result.
 
 from __future__ import annotations
 
+import json
 import re
 
 import numpy as np
@@ -74,11 +76,26 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("([a-z0-9]+)"), 1)
 
 
+def _grams(words: Column) -> Column:
+    """The single words and pairs of neighbours of an array of words."""
+    pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+    return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
+
+
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
-    """Add ``words`` and ``grams``, the single words and pairs of neighbours of ``paragraph``."""
-    worded = paragraphs.withColumn("words", _words(F.col("paragraph")))
-    pairs = F.expr("filter(transform(words, (w, i) -> w || ' ' || get(words, i + 1)), p -> p is not null)")
-    return worded.withColumn("grams", F.concat("words", pairs))
+    """Add ``words`` and ``grams`` of ``paragraph``."""
+    return paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("grams", _grams(F.col("words")))
+
+
+def _matches_notice(text: Column) -> Column:
+    """Whether a text holds most words and pairs of neighbours of a notice."""
+    notices = []
+    for notice in sum(NOTICES.values(), []):
+        words = re.findall("[a-z0-9]+", notice.lower())
+        notices.append(sorted({*words, *map(" ".join, zip(words, words[1:]))}))
+    known = F.from_json(F.lit(json.dumps(notices)), "array<array<string>>")
+    held = F.transform(F.array(_words(text)), _grams)  # an array of one, so that the words are found once
+    return F.exists(held, lambda grams: F.exists(known, lambda notice: F.size(F.array_intersect(grams, notice)) >= MIN_TEMPLATE_SHARE * F.size(notice)))
 
 
 def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -141,7 +158,8 @@ def learn_licences(docs: DataFrame) -> LicenceModel:
     spark = docs.sparkSession
     sample = docs.where("text is not null").select("doc_id", F.xxhash64(F.lit("licences"), "text").alias("place"))
     chosen = stored(sample.orderBy("place").limit(SAMPLE_DOCUMENTS).select("doc_id").distinct(), "licence-sample")
-    ordinary = stored(paragraphs_of(docs.join(chosen, "doc_id")).select("paragraph", F.lit(ORDINARY).alias("name")), "ordinary-paragraphs")
+    ordinary = paragraphs_of(docs.join(chosen, "doc_id")).select("paragraph").distinct().where(~_matches_notice(F.col("paragraph")))
+    ordinary = stored(ordinary.withColumn("name", F.lit(ORDINARY)), "ordinary-paragraphs")
     held_back = F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0
     notices = spark.createDataFrame([(text, family) for family, texts in NOTICES.items() for text in texts], "paragraph string, name string")
     classes = [ORDINARY, *NOTICES]
