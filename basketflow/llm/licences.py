@@ -1,6 +1,7 @@
 """Licence notices in documents.
 
-Every line of a text is a paragraph. A logistic regression on word n-grams,
+Every line of a text is a paragraph, and so are the lines over which a notice
+is wrapped, taken together. A logistic regression on word n-grams,
 sparse through its L1 penalty, tells licence families from each other and from
 ordinary text. It learns from the notices below, and from a bounded sample of
 the corpus's own paragraphs as ordinary text, each distinct one once and
@@ -70,6 +71,8 @@ UNKNOWN = "unknown"
 SAMPLE_DOCUMENTS = 2000
 MIN_TEMPLATE_SHARE = 0.75
 CALIBRATION_QUANTILE = 0.999
+WRAPPED_LINES = 8
+WRAPPED_CHARACTERS = 200
 
 
 def _words(text: Column) -> Column:
@@ -99,11 +102,40 @@ def _matches_notice(text: Column) -> Column:
 
 
 def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and ``paragraph`` of each line that isn't blank and matches ``pattern``."""
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("paragraph")))
+    """``doc_id``, ``line`` (from 0) and ``paragraph`` of each paragraph that isn't blank and matches ``pattern``.
+
+    Lines that match a notice only together are one paragraph, at the first of them.
+    """
     wanted = pattern or r"\S"
-    kept = F.filter(lines, lambda entry: entry["paragraph"].rlike(wanted))
-    return docs.select("doc_id", F.explode(kept).alias("entry")).select("doc_id", "entry.*")
+    lines = F.col("lines")
+
+    def joined(first: Column, n: Column) -> Column:
+        return F.array_join(F.slice(lines, first + 1, n), "\n")
+
+    def wrapped_from(line: Column, i: Column) -> Column:
+        """How many lines from this one on are a wrapped notice; null if none are."""
+        most = F.least(F.lit(WRAPPED_LINES), F.size(lines) - i)
+        possible = (most > 1) & (F.length(line) < WRAPPED_CHARACTERS) & line.rlike(r"[A-Za-z0-9]") & joined(i, most).rlike(wanted)
+        whole = F.filter(
+            F.sequence(F.lit(2), most),
+            lambda n: (F.length(joined(i, n - 1)) < WRAPPED_CHARACTERS)
+            & ~joined(i, n).rlike(r"\n[^\p{L}\p{N}\n]*(\n|$)")
+            & _matches_notice(joined(i, n))
+            & ~_matches_notice(joined(i + 1, n - 1)),
+        )
+        return F.when(possible, F.when(~_matches_notice(line), F.get(whole, F.lit(0))))
+
+    split = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    starts = F.transform(lines, lambda line, i: F.struct(i.alias("line"), wrapped_from(line, i).alias("n")))
+    split = split.withColumn("wrapped", F.filter(starts, lambda start: start["n"].isNotNull()))
+    single = F.filter(
+        F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("paragraph"))),
+        lambda entry: entry["paragraph"].rlike(wanted)
+        & ~F.exists("wrapped", lambda start: (entry["line"] >= start["line"]) & (entry["line"] < start["line"] + start["n"])),
+    )
+    together = F.transform("wrapped", lambda start: F.struct(start["line"].alias("line"), joined(start["line"], start["n"]).alias("paragraph")))
+    together = F.filter(together, lambda entry: entry["paragraph"].rlike(wanted))
+    return split.select("doc_id", F.explode(F.concat(single, together)).alias("entry")).select("doc_id", "entry.*")
 
 
 class LicenceModel:

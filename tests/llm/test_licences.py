@@ -4,6 +4,15 @@ import random
 
 from basketflow.llm.licences import licence_notices
 
+MIT = """Copyright (c) 2024 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or"""
+
 
 def _prose(rng, n):
     words = "the of a river garden stone under work is in this quiet morning walked free and to any person with use".split()
@@ -21,3 +30,11 @@ def test_footer_of_a_third_of_all_documents_is_found_in_each(spark):
     for footer, family in zip(footers, ("mit", "creative-commons-noncommercial", "public-domain")):
         texts = ["\n".join(_prose(rng, 3) + [footer] * (i % 3 == 0)) for i in range(300)]
         assert _families(spark, texts) == {(i, 3, family) for i in range(0, 300, 3)}
+
+
+def test_wrapped_notices_have_their_family(spark):
+    rng = random.Random(2)
+    texts = [MIT, GPL, *("\n".join(_prose(rng, 5)) for _ in range(100))]
+    found = _families(spark, texts)
+    assert {(0, 2, "mit"), (1, 0, "gpl")} <= found
+    assert not {(0, 2, "unknown"), (0, 3, "unknown"), (1, 0, "unknown"), (1, 1, "unknown")} & found
