@@ -90,15 +90,30 @@ def _with_grams(paragraphs: DataFrame) -> DataFrame:
     return paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("grams", _grams(F.col("words")))
 
 
+def _notice_grams(notice: str, without: tuple[str, ...] = ()) -> set[str]:
+    words = re.findall("[a-z0-9]+", notice.lower())
+    return {gram for gram in (*words, *map(" ".join, zip(words, words[1:]))) if not set(gram.split()) & set(without)}
+
+
+def _needed_words() -> str:
+    """Matches every text that can match a notice: without its longest words, too little of a notice is left."""
+    needed = set()
+    for notice in sum(NOTICES.values(), []):
+        longest = sorted({gram for gram in _notice_grams(notice) if " " not in gram}, key=lambda word: (-len(word), word))
+        n = 1
+        while len(_notice_grams(notice, tuple(longest[:n]))) >= MIN_TEMPLATE_SHARE * len(_notice_grams(notice)):
+            n += 1
+        needed |= set(longest[:n])
+    return r"(?i)(?<![a-z0-9])(?:" + "|".join(sorted(needed)) + r")(?![a-z0-9])"
+
+
 def _matches_notice(text: Column) -> Column:
     """Whether a text holds most words and pairs of neighbours of a notice."""
-    notices = []
-    for notice in sum(NOTICES.values(), []):
-        words = re.findall("[a-z0-9]+", notice.lower())
-        notices.append(sorted({*words, *map(" ".join, zip(words, words[1:]))}))
+    notices = [sorted(_notice_grams(notice)) for notice in sum(NOTICES.values(), [])]
     known = F.from_json(F.lit(json.dumps(notices)), "array<array<string>>")
     held = F.transform(F.array(_words(text)), _grams)  # an array of one, so that the words are found once
-    return F.exists(held, lambda grams: F.exists(known, lambda notice: F.size(F.array_intersect(grams, notice)) >= MIN_TEMPLATE_SHARE * F.size(notice)))
+    most = F.exists(held, lambda grams: F.exists(known, lambda notice: F.size(F.array_intersect(grams, notice)) >= MIN_TEMPLATE_SHARE * F.size(notice)))
+    return F.when(text.rlike(_needed_words()), most).otherwise(False)
 
 
 def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -115,7 +130,7 @@ def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
     def wrapped_from(line: Column, i: Column) -> Column:
         """How many lines from this one on are a wrapped notice; null if none are."""
         most = F.least(F.lit(WRAPPED_LINES), F.size(lines) - i)
-        possible = (most > 1) & (F.length(line) < WRAPPED_CHARACTERS) & line.rlike(r"[A-Za-z0-9]") & joined(i, most).rlike(wanted)
+        possible = (most > 1) & (F.length(line) < WRAPPED_CHARACTERS) & line.rlike(r"[A-Za-z0-9]") & joined(i, most).rlike(_needed_words())
         whole = F.filter(
             F.sequence(F.lit(2), most),
             lambda n: (F.length(joined(i, n - 1)) < WRAPPED_CHARACTERS)
