@@ -2,7 +2,7 @@
 
     python -m basketflow list
     python -m basketflow run kpi_top_products /data/raw [--output /data/out/top --format parquet]
-    python -m basketflow refresh /data/raw [--database grocery_lakehouse] [--csv [--multi-line]]
+    python -m basketflow refresh /data/raw [--database grocery_lakehouse] [--csv [--multi-line]] [--run-id NAME]
 
 ``run`` shows the first rows of a query, or writes the whole result to
 ``--output`` as Parquet or headed CSV. The session comes from the usual
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--database", default=jobs.DEFAULT_DATABASE)
     refresh.add_argument("--csv", action="store_true", help="read <name>.csv files instead of Parquet")
     refresh.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
+    refresh.add_argument("--run-id", help="resume the stopped run of this name after its last finished step")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
             result.show(args.rows, truncate=False)
     else:
         sources = load_csv_sources(spark, args.data_dir, multiLine=args.multi_line) if args.csv else load_sources(spark, args.data_dir)
-        jobs.full_refresh(spark, sources, args.database).show(100, truncate=False)
+        jobs.full_refresh(spark, sources, args.database, run_id=args.run_id).show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -11,6 +11,10 @@ across the join, so the join sees one row per product instead of one per
 line, and a hot product (one in most baskets) is collapsed by map-side
 partial aggregation rather than sent to a single join task.
 
+``order_totals`` holds the fact with one row per order. It has the columns that
+the KPIs on orders, customers, weekdays and hours count, and line totals for
+those that count lines, so that all of them can be had from one read of the fact.
+
 Several KPIs name a column ``total_orders`` but count lines; ``grain``
 selects between lines (``'line'``) and distinct orders (``'order'``).
 """
@@ -25,6 +29,19 @@ from basketflow.operators.ranking import sort_by_measure, top_k
 from basketflow.operators.star import attach_products
 
 
+ORDER_ATTRIBUTES = ["order_id", "user_id", "order_day", "order_hour_of_day", "order_hour_am_pm", "days_since_prior_order", "reorder_cycle"]
+
+
+def order_totals(fact: DataFrame) -> DataFrame:
+    """One row per order and its attributes: lines, reorder flag sum, flag count and lines flagged as reordered."""
+    return fact.groupBy(*ORDER_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("reordered").alias("reordered_sum"),
+        F.count("reordered").alias("reordered_cnt"),
+        F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
+    )
+
+
 def total_orders(fact: DataFrame) -> DataFrame:
     """Distinct orders that have a line."""
     return fact.agg(F.count_distinct("order_id").alias("total_orders"))
@@ -51,6 +68,11 @@ def reorder_rate(fact: DataFrame) -> DataFrame:
     return fact.agg(rounded_mean("reordered", scale=100).alias("reorder_rate"))
 
 
+def reorder_rate_of_totals(totals: DataFrame) -> DataFrame:
+    """``reorder_rate`` from the rows of ``order_totals``."""
+    return totals.agg(round_ratio(F.sum("reordered_sum"), F.sum("reordered_cnt"), scale=100).alias("reorder_rate"))
+
+
 def avg_days_between_orders(orders: DataFrame) -> DataFrame:
     """Mean non-null gap pooled over all clean prior orders."""
     return orders.agg(rounded_mean("days_since_prior_order").alias("avg_days_between_orders"))
@@ -63,6 +85,14 @@ def avg_days_reorder_cycle(fact: DataFrame) -> DataFrame:
     )
 
 
+def avg_days_reorder_cycle_of_totals(totals: DataFrame) -> DataFrame:
+    """``avg_days_reorder_cycle`` from the rows of ``order_totals``."""
+    days = F.col("days_since_prior_order")
+    return totals.where(days.isNotNull()).agg(
+        round_ratio(F.sum(days * F.col("reordered_lines")), F.sum("reordered_lines")).alias("avg_reorder_cycle")
+    )
+
+
 def orders_by_day_of_week(fact: DataFrame) -> DataFrame:
     """Distinct orders per weekday label, largest first."""
     counted = fact.groupBy("order_day").agg(F.count_distinct("order_id").alias("total_orders"))
@@ -96,6 +126,12 @@ def orders_by_reorder_cycle(fact: DataFrame, grain: str = "line") -> DataFrame:
     return sort_by_measure(counted, "total_orders", ["reorder_cycle_label"])
 
 
+def lines_by_reorder_cycle_of_totals(totals: DataFrame) -> DataFrame:
+    """``orders_by_reorder_cycle`` with lines counted, from the rows of ``order_totals``."""
+    counted = totals.groupBy(F.col("reorder_cycle").alias("reorder_cycle_label")).agg(F.sum("lines").alias("total_orders"))
+    return sort_by_measure(counted, "total_orders", ["reorder_cycle_label"])
+
+
 def product_line_stats(fact: DataFrame, *keys: str) -> DataFrame:
     """Per ``product_id`` (and ``keys``): lines, reorder flag sum and flag count."""
     return fact.groupBy("product_id", *keys).agg(
@@ -107,7 +143,12 @@ def product_line_stats(fact: DataFrame, *keys: str) -> DataFrame:
 
 def lines_by_product_attribute(fact: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
     """Fact x product-dimension pairs counted per product attribute."""
-    paired = attach_products(product_line_stats(fact), products)
+    return lines_by_attribute_of_stats(product_line_stats(fact), products, attribute)
+
+
+def lines_by_attribute_of_stats(stats: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
+    """``lines_by_product_attribute`` from the rows of ``product_line_stats``."""
+    paired = attach_products(stats, products)
     return paired.groupBy(attribute).agg(F.sum("lines").alias("total_orders"))
 
 

@@ -13,21 +13,25 @@ restarted after a stop at any point, ends with the same tables and rows.
 
 from __future__ import annotations
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import kpis, sampling, star
 from basketflow.operators.quality import column_profile
-from basketflow.operators.ranking import sort_by_measure
+from basketflow.operators.ranking import sort_by_measure, top_k
 from basketflow.plans.checks import quality_summary, union_all
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table, scan_table, use_database
 from basketflow.sources.export import export_csv
+from basketflow.sources.files import data_files, exists, read_text, stored_copy, write_text
+from basketflow.sources.locations import work_dir
 from basketflow.sources.raw import RawSources, require_columns
 
 log = logging.getLogger(__name__)
@@ -47,6 +51,7 @@ STAR_TABLES = ["gold_fact_order_lines", "gold_dim_products", "gold_dim_customers
 SAMPLE_TABLE = "excel_validation_sample_co"
 # Database that a full refresh creates and fills.
 DEFAULT_DATABASE = "grocery_lakehouse"
+MANIFEST = "manifest.json"
 
 
 @dataclass(frozen=True)
@@ -59,42 +64,55 @@ class Star:
     orders: DataFrame
 
 
+@dataclass(frozen=True)
+class KpiInputs:
+    """What the KPIs are computed from: the fact summed up per order and per product, and the dimensions."""
+
+    per_order: DataFrame
+    per_product: DataFrame
+    star: Star
+
+    def top(self, attribute: str) -> DataFrame:
+        counted = kpis.lines_by_attribute_of_stats(self.per_product, self.star.products, attribute)
+        return top_k(counted, "total_orders", 20, [attribute])
+
+
 # KPI table name -> (builder, sort measure, tie-break columns). Ranked tables
 # keep no order when stored; readers re-sort with the measure and ties.
-KPI_TABLES: dict[str, tuple[Callable[[Star], DataFrame], str | None, list[str]]] = {
-    "gold_total_orders": (lambda s: kpis.total_orders(s.fact), None, []),
-    "gold_avg_orders_per_customer": (lambda s: kpis.avg_orders_per_customer(s.customers), None, []),
-    "gold_total_customers": (lambda s: kpis.total_customers(s.fact), None, []),
-    "gold_pct_repeat_customers": (lambda s: kpis.pct_repeat_customers(s.customers), None, []),
-    "gold_reorder_rate": (lambda s: kpis.reorder_rate(s.fact), None, []),
-    "gold_orders_by_day_of_week": (lambda s: kpis.orders_by_day_of_week(s.fact), "total_orders", ["order_day"]),
+KPI_TABLES: dict[str, tuple[Callable[[KpiInputs], DataFrame], str | None, list[str]]] = {
+    "gold_total_orders": (lambda s: kpis.total_orders(s.per_order), None, []),
+    "gold_avg_orders_per_customer": (lambda s: kpis.avg_orders_per_customer(s.star.customers), None, []),
+    "gold_total_customers": (lambda s: kpis.total_customers(s.per_order), None, []),
+    "gold_pct_repeat_customers": (lambda s: kpis.pct_repeat_customers(s.star.customers), None, []),
+    "gold_reorder_rate": (lambda s: kpis.reorder_rate_of_totals(s.per_order), None, []),
+    "gold_orders_by_day_of_week": (lambda s: kpis.orders_by_day_of_week(s.per_order), "total_orders", ["order_day"]),
     "gold_orders_by_hour_of_day": (
-        lambda s: kpis.orders_by_hour_of_day(s.fact),
+        lambda s: kpis.orders_by_hour_of_day(s.per_order),
         "total_orders",
         ["24hr_clock", "am_pm"],
     ),
     "gold_customers_by_order_segment": (
-        lambda s: kpis.customers_by_order_segment(s.fact, s.customers),
+        lambda s: kpis.customers_by_order_segment(s.per_order, s.star.customers),
         "total_customers",
         ["customer_segment"],
     ),
     "gold_orders_by_reorder_cycle": (
-        lambda s: kpis.orders_by_reorder_cycle(s.fact),
+        lambda s: kpis.lines_by_reorder_cycle_of_totals(s.per_order),
         "total_orders",
         ["reorder_cycle_label"],
     ),
     "gold_top_products_by_orders": (
-        lambda s: kpis.top_products_by_orders(s.fact, s.products),
+        lambda s: s.top("product_name"),
         "total_orders",
         ["product_name"],
     ),
     "gold_top_departments_by_orders": (
-        lambda s: kpis.top_departments_by_orders(s.fact, s.products),
+        lambda s: s.top("department_name"),
         "total_orders",
         ["department_name"],
     ),
-    "gold_avg_days_between_orders": (lambda s: kpis.avg_days_between_orders(s.orders), None, []),
-    "gold_avg_days_reorder_cycle": (lambda s: kpis.avg_days_reorder_cycle(s.fact), None, []),
+    "gold_avg_days_between_orders": (lambda s: kpis.avg_days_between_orders(s.star.orders), None, []),
+    "gold_avg_days_reorder_cycle": (lambda s: kpis.avg_days_reorder_cycle_of_totals(s.per_order), None, []),
 }
 
 
@@ -178,12 +196,19 @@ def stored_star(spark: SparkSession, database: str | None = None, orders: DataFr
 def build_kpis(spark: SparkSession, gold: Star, database: str | None = None, parallelism: int = 4) -> DataFrame:
     """Compute and store the thirteen KPI tables; report row counts.
 
-    The KPIs are small independent jobs over the same stored star, so they
-    are submitted from a few threads at once and share the cluster instead
-    of queueing behind each other.
+    The fact is read twice, to sum it up per order and per product. The KPIs
+    are small independent jobs over these sums, so they are submitted from a
+    few threads at once and share the cluster instead of queueing behind each
+    other.
     """
-    plans = {name: builder(gold) for name, (builder, _, _) in KPI_TABLES.items()}
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    per_order, per_product = kpis.order_totals(gold.fact), kpis.product_line_stats(gold.fact)
+    with (
+        stored_copy(per_order, "order-totals") as orders,
+        stored_copy(per_product, "product-totals") as products,
+        ThreadPoolExecutor(max_workers=parallelism) as pool,
+    ):
+        inputs = KpiInputs(orders, products, gold)
+        plans = {name: builder(inputs) for name, (builder, _, _) in KPI_TABLES.items()}
         for done in [pool.submit(replace_table, df, name, database) for name, df in plans.items()]:
             done.result()
     return row_count_report(spark, list(KPI_TABLES), database)
@@ -211,47 +236,84 @@ def build_sample(
 
 
 def export_for_validation(spark: SparkSession, out_dir: str, database: str | None = None) -> dict[str, str]:
-    """Write the stored sample and KPI tables as CSV folders under ``out_dir``."""
-    written = {}
+    """Write the stored sample and KPI tables as CSV folders under ``out_dir``; return each table's folder.
+
+    Every export has a folder of its own, so earlier ones stay readable.
+    ``manifest.json`` then names the files of this one. Outside tools that
+    start from the manifest never see half an export.
+    """
+    root = out_dir.rstrip("/")
+    folder, written, files = f"export-{uuid4().hex}", {}, {}
     for name in [SAMPLE_TABLE, *KPI_TABLES]:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df = scan_table(spark, name, database)
-        if name in KPI_TABLES:
-            df = read_kpi_table(spark, name, database)
-        export_csv(df, path)
-        written[name] = path
+        df = read_kpi_table(spark, name, database) if name in KPI_TABLES else scan_table(spark, name, database)
+        written[name] = f"{root}/{folder}/{name}"
+        export_csv(df, written[name])
+        files[name] = [f"{folder}/{name}/{file}" for file in data_files(spark, written[name])]
+    write_text(spark, f"{root}/{MANIFEST}", json.dumps(files, indent=1))
     return written
 
 
+def latest_export(spark: SparkSession, out_dir: str) -> dict[str, list[str]]:
+    """The files of each table in the latest complete export under ``out_dir``."""
+    root = out_dir.rstrip("/")
+    return {name: [f"{root}/{file}" for file in files] for name, files in json.loads(read_text(spark, f"{root}/{MANIFEST}")).items()}
+
+
+class Journal:
+    """The finished steps of a run, kept in the shared folder under the run's id.
+
+    A step is noted once its tables are written. A run that starts again under
+    its id leaves out noted steps. Without an id every step is done.
+    """
+
+    def __init__(self, spark: SparkSession, run_id: str | None):
+        self.spark, self.folder = spark, run_id and work_dir(spark, "runs", run_id)
+
+    def step(self, name: str, work: Callable[[], object]) -> None:
+        if self.folder and exists(self.spark, f"{self.folder}/{name}"):
+            log.info("step %s was finished before", name)
+            return
+        work()
+        if self.folder:
+            write_text(self.spark, f"{self.folder}/{name}", "finished")
+
+
+def log_checks(layers: Medallion) -> None:
+    """Log the quality report. Checks that fail are logged as well and stop nothing."""
+    try:
+        for row in quality_summary(layers).collect():
+            log.info("quality check %s.%s = %s", row.check_table, row.check_name, row.value)
+    except Exception:
+        log.exception("the quality checks failed")
+
+
 def full_refresh(
     spark: SparkSession,
     raw: RawSources,
     database: str,
     n: int = sampling.SAMPLE_SIZE,
     seed: int = sampling.SAMPLE_SEED,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild bronze, silver, checks, star, KPIs and sample in ``database``.
 
     Quality checks run after silver and before gold; their results are
-    logged and never stop the run. Returns one (table_name, row_count) row
-    per table written. The session's current database is restored at the
-    end.
+    logged and never stop the run. A run with a ``run_id`` that was stopped
+    goes on after its last finished step when it is started again with that id
+    and the same sources. Returns one (table_name, row_count) row per table
+    written. The session's current database is restored at the end.
     """
     previous = spark.catalog.currentDatabase()
     use_database(spark, database)
+    journal = Journal(spark, run_id)
     try:
-        reports = [ingest_bronze(spark, raw, database)]
-        reports.append(build_silver(spark, stored_bronze(spark, database), database))
-        checks = quality_summary(Medallion(stored_bronze(spark, database)))
-        for row in checks.collect():
-            log.info("quality check %s.%s = %s", row.check_table, row.check_name, row.value)
-        reports.append(build_star(spark, stored_silver(spark, database), database))
+        journal.step("bronze", lambda: ingest_bronze(spark, raw, database))
+        journal.step("silver", lambda: build_silver(spark, stored_bronze(spark, database), database))
+        journal.step("checks", lambda: log_checks(Medallion(stored_bronze(spark, database))))
+        journal.step("star", lambda: build_star(spark, stored_silver(spark, database), database))
         gold = stored_star(spark, database)
-        reports.append(build_kpis(spark, gold, database))
-        reports.append(build_sample(spark, gold, database, n, seed))
+        journal.step("kpis", lambda: build_kpis(spark, gold, database))
+        journal.step("sample", lambda: build_sample(spark, gold, database, n, seed))
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return row_count_report(spark, [*BRONZE_TABLES.values(), *SILVER_TABLES, *STAR_TABLES, *KPI_TABLES, SAMPLE_TABLE], database)

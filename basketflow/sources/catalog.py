@@ -2,19 +2,28 @@
 
 Every layer table is rebuilt in full on each run. ``replace_table`` writes a
 new version of a table into a folder of its own and then points the table at
-it. Versions that other queries still read stay in place, so a rebuild never
-takes files from under them; retention is left to the owner of the storage.
+it, in one step while its columns stay the same, so readers always find a
+whole table. Versions that other queries may still read stay in place for
+``KEEP_SECONDS`` and are then removed by the process that wrote them. What a
+process leaves behind when it ends is for the owner of the storage to remove.
 """
 
 from __future__ import annotations
 
 from threading import Lock
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.sources.files import remove_own
+
+KEEP_SECONDS = 24 * 3600
+
 _pointing = Lock()
+_current: dict[str, str] = {}
+_replaced: dict[str, list[tuple[float, str]]] = {}
 
 
 def use_database(spark: SparkSession, name: str) -> None:
@@ -42,15 +51,40 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     to finish decides what the table shows.
     """
     spark = df.sparkSession
-    location = f"{table_location(spark, name, database)}/version-{uuid4().hex}"
+    folder = table_location(spark, name, database)
+    location = f"{folder}/version-{uuid4().hex}"
     df.write.parquet(location)
     stored = spark.read.schema(df.schema).parquet(location)
     with _pointing:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
-        spark.catalog.createTable(f"{database}.{name}" if database else name, path=location, source="parquet")
+        _point_table(spark, f"{database}.{name}" if database else name, qualified(name, database), stored, location)
+        _retire_versions(spark, folder, location)
     return stored
 
 
+def _point_table(spark: SparkSession, name: str, quoted: str, stored: DataFrame, location: str) -> None:
+    """Let a table show ``location``. Only new columns need a table of their own."""
+    if spark.catalog.tableExists(name):
+        if _columns(spark.table(quoted)) == _columns(stored):
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+            return
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(name, path=location, source="parquet")
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema]
+
+
+def _retire_versions(spark: SparkSession, folder: str, location: str) -> None:
+    """Remove the versions in ``folder`` that this process wrote and replaced long enough ago."""
+    replaced, now = _replaced.setdefault(folder, []), monotonic()
+    if folder in _current:
+        replaced.append((now, _current[folder]))
+    _current[folder] = location
+    while replaced and now - replaced[0][0] >= KEEP_SECONDS:
+        remove_own(spark, replaced.pop(0)[1])
+
+
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a whole stored table."""
     return spark.table(qualified(name, database))

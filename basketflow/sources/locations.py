@@ -3,9 +3,8 @@
 Everything a job must find again after a failure or restart (streaming
 checkpoints and sinks, exported files) lives under the cluster's shared
 checkpoint folder, named by the session setting ``spark.checkpoint.dir``.
-Only when that setting is missing does the library fall back to a folder
-inside the session's warehouse, which is shared storage as well, and
-registers it as the checkpoint folder.
+A cluster must have that setting. A local session without it gets a folder
+inside its warehouse.
 """
 
 from __future__ import annotations
@@ -32,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getConf().get(CHECKPOINT_SETTING, None)
     if not root:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
     if context is not None and context.getCheckpointDir() is None:
