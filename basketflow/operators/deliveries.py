@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.star import DIM_CUSTOMER_COLUMNS
+from basketflow.operators.silver import clean_orders
+from basketflow.operators.star import DIM_CUSTOMER_COLUMNS, dim_customers
 
 
 def apply_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -19,6 +20,19 @@ def apply_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
     return log.join(sent, "order_id", "left_anti").select(log.columns).unionByName(delivery.select(log.columns))
 
 
+def update_customers(customers: DataFrame, before: DataFrame, after: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The customer dimension after ``delivery``, from the dimension and the order log before it and the log after it.
+
+    Only customers that the delivery names, or whose orders it replaces, are
+    counted again. Those left without a clean order leave the dimension.
+    """
+    sent = delivery.where("order_id is not null").select("order_id").distinct()
+    replaced = before.join(sent, "order_id", "left_semi").select("user_id")
+    touched = replaced.unionByName(delivery.select("user_id")).where("user_id is not null").distinct()
+    again = dim_customers(clean_orders(after.join(touched, "user_id", "left_semi")))
+    return customers.join(touched, "user_id", "left_anti").select(*DIM_CUSTOMER_COLUMNS).unionByName(again)
+
+
 def first_history(customers: DataFrame) -> DataFrame:
     """The customer dimension as a history that no delivery has changed yet."""
     dates = [F.lit(None).cast("date").alias(name) for name in ("valid_from", "valid_to")]

@@ -192,16 +192,23 @@ def sequence_gaps(orders: DataFrame) -> DataFrame:
     )
 
 
+def folded(text: Column) -> Column:
+    """``text`` in simple case folding: lower case, and letters such as the long s or the final sigma as their usual form."""
+    lower = map(chr, range(0x80, 0x10000))
+    apart = {c: c.casefold() for c in lower if c.lower() == c != c.casefold() and len(c.casefold()) == 1}
+    return F.translate(F.lower(text), "".join(apart), "".join(apart.values()))
+
+
 def text_anomalies(names: DataFrame, catalogue: str, name_col: str) -> DataFrame:
     """Distinct raw names that carry surrounding white space or collide after folding.
 
     ``norm`` is the name without leading and trailing white space of any kind,
-    in lower case; both small sigmas count as one letter. A name is reported when it differs from its trimmed form, or
-    when another distinct raw name of the same catalogue has the same norm.
+    case-folded. A name is reported when it differs from its trimmed form, or when
+    another distinct raw name of the same catalogue has the same norm.
     """
     trimmed = F.regexp_replace(F.col("raw_name"), rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
     distinct_names = names.select(F.col(name_col).alias("raw_name")).distinct()
-    with_norm = distinct_names.select("raw_name", trimmed.alias("trimmed"), F.translate(F.lower(trimmed), "ς", "σ").alias("norm"))
+    with_norm = distinct_names.select("raw_name", trimmed.alias("trimmed"), folded(trimmed).alias("norm"))
     shared = with_norm.groupBy("norm").agg(F.count(F.lit(1)).alias("variants"))
     joined = with_norm.join(shared, on="norm", how="inner")
     return joined.where((F.col("raw_name") != F.col("trimmed")) | (F.col("variants") > 1)).select(

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from basketflow.models import customers as customer_models
 from basketflow.models import evaluation, next_basket, propensity, recommend
-from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, sampling, silver, sketches, star
+from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, retention, sampling, silver, sketches, star
 from basketflow.operators.ranking import sort_by_measure
-from basketflow.plans import deliveries, jobs
+from basketflow.plans import deliveries, fact_by_day, jobs
 from basketflow.plans.checks import (
     orphan_counts,
     quality_summary,
@@ -31,7 +31,7 @@ from basketflow.sources.catalog import preview, replace_table
 from basketflow.sources.export import read_exported
 from basketflow.sources.locations import source_tag, work_dir
 from basketflow.sources.raw import load_sources, read_parquet_source
-from basketflow.streaming import order_streams
+from basketflow.streaming import order_streams, order_times
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Medallion:
@@ -548,6 +548,26 @@ def quality_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.quality_history(load_sources(spark, data_dir), _extra_table(spark, data_dir, "order_deliveries"))
 
 
+def _first_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC day of the earliest time of each order that the feed of order times gives."""
+    times = stream_order_times(spark, data_dir)
+    return times.groupBy("order_id").agg(order_times.utc_day(F.min("placed_at")).alias("order_date"))
+
+
+def load_fact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order-line fact by order day, rewrite only the days that deliveries change, and report each day."""
+    raw = _layers(spark, data_dir).raw
+    lines = raw.order_lines.unionByName(_extra_table(spark, data_dir, "held_out_lines"))
+    sent = _extra_table(spark, data_dir, "order_deliveries")
+    return fact_by_day.load_by_day(lines, raw.shop_orders, sent, _first_days(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in each later month."""
+    orders = _layers(spark, data_dir).silver_orders.select("order_id", "user_id")
+    return retention.cohort_retention(orders.join(_first_days(spark, data_dir), "order_id"))
+
+
 # Basket analysis
 
 
@@ -645,6 +665,13 @@ def stream_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the live feed of order times: drop repeats, set late rows aside, store the rest by day."""
+    accepted, rejected = (_stream_paths(spark, name, data_dir) for name in ("order_times", "rejected_order_times"))
+    times = order_streams.read_source_stream(spark, data_dir, "order_times", schema=order_times.SCHEMA)
+    return order_times.store_order_times(times, accepted, rejected)
+
+
 def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order lines of a stream with exact repeats dropped."""
     paths = _stream_paths(spark, "distinct_order_lines", data_dir)

@@ -10,6 +10,7 @@ process leaves behind when it ends is for the owner of the storage to remove.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from threading import Lock
 from time import monotonic
 from uuid import uuid4
@@ -43,7 +44,7 @@ def table_location(spark: SparkSession, name: str, database: str | None = None)
     return f"{root}/{name}"
 
 
-def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, database: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as a new version of table ``name``; return that version.
 
     The result reads this version even after the table has moved on to a later
@@ -53,22 +54,45 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     spark = df.sparkSession
     folder = table_location(spark, name, database)
     location = f"{folder}/version-{uuid4().hex}"
-    df.write.parquet(location)
+    df.write.partitionBy(*partition_by).parquet(location)
     stored = spark.read.schema(df.schema).parquet(location)
     with _pointing:
-        _point_table(spark, f"{database}.{name}" if database else name, qualified(name, database), stored, location)
+        _point_table(spark, f"{database}.{name}" if database else name, qualified(name, database), stored, location, bool(partition_by))
         _retire_versions(spark, folder, location)
     return stored
 
 
-def _point_table(spark: SparkSession, name: str, quoted: str, stored: DataFrame, location: str) -> None:
-    """Let a table show ``location``. Only new columns need a table of their own."""
+def overwrite_partitions(df: DataFrame, name: str, partition_by: str, database: str | None = None) -> None:
+    """Replace only those partitions of the version that this process stored last of which ``df`` has rows."""
+    location = _current[table_location(df.sparkSession, name, database)]
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(location)
+    _sync_partitions(df.sparkSession, qualified(name, database))
+
+
+def drop_partition(spark: SparkSession, name: str, partition_by: str, value: object, database: str | None = None) -> None:
+    """Remove a partition from the version of a table that this process stored last."""
+    location = _current[table_location(spark, name, database)]
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    remove_own(spark, f"{location}/{partition_by}={folder}")
+    _sync_partitions(spark, qualified(name, database))
+
+
+def _sync_partitions(spark: SparkSession, quoted: str) -> None:
+    """Let the catalog know which partitions a table has."""
+    spark.sql(f"MSCK REPAIR TABLE {quoted} SYNC PARTITIONS")
+
+
+def _point_table(spark: SparkSession, name: str, quoted: str, stored: DataFrame, location: str, partitioned: bool) -> None:
+    """Let a table show ``location``. Only new columns, or partitions that the catalog lists, need a table of their own."""
     if spark.catalog.tableExists(name):
-        if _columns(spark.table(quoted)) == _columns(stored):
+        if not partitioned and _columns(spark.table(quoted)) == _columns(stored):
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
             return
         spark.sql(f"DROP TABLE {quoted}")
     spark.catalog.createTable(name, path=location, source="parquet")
+    if partitioned:
+        _sync_partitions(spark, quoted)
 
 
 def _columns(df: DataFrame) -> list[tuple[str, str]]:
