@@ -309,9 +309,12 @@ def pair_documents(aligned: DataFrame) -> DataFrame:
 
 
 def score_alignments(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best``, its links that are the usual ones of their first id, and ``count_sum``, the documents of all links added up."""
+    """``aligned`` with ``n_best``, its links that are the usual ones of their first id, and ``count_sum``, the documents of all links added up.
+
+    The number of pairs grows with the corpus, so they are never broadcast.
+    """
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
-    ranked = links.join(pair_documents(aligned), "pair")
+    ranked = links.join(pair_documents(aligned).hint("shuffle_hash"), "pair")
     sums = ranked.groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("documents")).alias("count_sum"),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.bitmaps import BITMAP_BITS, leading_bits_bitmap
+from basketflow.llm.identity import document_key, without_documents
 from basketflow.llm.storing import stored
 from basketflow.llm.wordhash import PUNCTUATION, gram_hashes, within_text, word_blocks, word_hashes
 
@@ -170,9 +171,9 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, min_coverage: floa
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no test item. Rows with a null id stay."""
-    found = stored(contaminated_documents(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no test item. Rows decide by their text, whatever other rows share their id."""
+    found = contaminated_documents(docs.select(document_key().alias("doc_id"), "text"), items)
+    return without_documents(docs, stored(found.select("doc_id").distinct(), "contaminated"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

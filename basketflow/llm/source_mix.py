@@ -8,7 +8,8 @@ the source in whole epochs first.
 The order of a source is cut into key ranges, and words are summed per range
 and then within each range, so a source that holds most of the corpus is
 spread over many tasks. What remains is one row per source: how many epochs to
-take, and the key where the last, partial epoch ends.
+take, the key where the last, partial epoch ends, and the share that it takes
+of that key's rows, of which there are several only if a document repeats.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ def mix_key(id_col: str, text_col: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id_col), F.col(text_col)), 1)
 
 
+def row_spread() -> Column:
+    """A number from 0 to 1 for each row, spread evenly over the rows of any one document."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 31) - 1))
+    return F.pmod(row * F.lit(2654435769), F.lit(1 << 32)) / F.lit(float(1 << 32))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Target words per source, from rows of ``source`` and ``source_size``.
 
@@ -60,11 +67,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """One row per source: ``source_size``, ``target``, whole ``epochs`` and the ``cut`` of the last one.
+    """One row per source: ``source_size``, ``target``, whole ``epochs``, the ``cut`` of the last one and its ``share``.
 
     ``sized`` has a row per document with ``source``, ``size`` and ``key``.
-    Documents up to and including ``cut`` appear once more than ``epochs``. The
-    cut is the document border nearest to the budget.
+    Documents before ``cut`` appear once more than ``epochs``, and so does a
+    ``share`` of the rows at ``cut``. The cut is the document border nearest to
+    the budget.
     """
     ranged = sized.withColumn("part", F.shiftrightunsigned("key", 63 - RANGE_BITS))
     parts = ranged.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -83,26 +91,32 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_
     ends = ends.where(budget_ends & (F.col("part_size") > 0)).select("of", F.col("part").alias("end_part"), "part_start", "rest")
     same_source = F.col("source").eqNullSafe(F.col("of"))
     last = ranged.join(stored(ends, "mix-ends"), same_source & (F.col("part") == F.col("end_part")))
-    running = Window.partitionBy("of").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.col("part_start") + F.sum("size").over(running) - F.col("size") / 2
-    lowest = F.shiftleft(F.col("end_part"), 63 - RANGE_BITS) - 1
-    last_taken = F.max(F.when(F.col("middle") < F.col("rest"), F.col("key")))
-    cuts = last.withColumn("middle", middle).groupBy("of").agg(F.coalesce(last_taken, F.min(lowest)).alias("cut"))
-    plan = targets.join(cuts, same_source, "left").select("source", "source_size", "target", "epochs", "cut")
+    keys = last.groupBy("of", "end_part", "part_start", "rest", "key").agg(F.max("size").alias("size"), F.count("*").alias("rows"))
+    before = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("part_start") + F.coalesce(F.sum(F.col("size") * F.col("rows")).over(before), F.lit(0))
+    fitting = F.when(F.col("size") > 0, F.ceil((F.col("rest") - F.col("start")) / F.col("size") - 0.5)).otherwise(F.col("rows"))
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), fitting / F.col("rows")))
+    shared = keys.withColumn("start", start).withColumn("share", F.when(F.col("start") < F.col("rest"), share).otherwise(0.0))
+    last_taken = F.max(F.when(F.col("share") > 0, F.struct("key", "share")))
+    lowest = F.struct((F.shiftleft(F.min("end_part"), 63 - RANGE_BITS) - 1).alias("key"), F.lit(1.0).alias("share"))
+    cuts = shared.groupBy("of").agg(F.coalesce(last_taken, lowest).alias("end"))
+    columns = ["source", "source_size", "target", "epochs", F.col("end.key").alias("cut"), "end.share"]
+    plan = targets.join(cuts, same_source, "left").select(*columns)
     return stored(plan, "mix-plan")
 
 
 def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """What the mix needs of each document: id, ``source``, ``size`` in words and ``key``."""
+    """What the mix needs of each document: id, ``source``, ``size`` in words, ``key`` and ``spread``."""
     key = mix_key(id_col, text_col).alias("key")
-    sized = docs.select(id_col, F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"), key)
+    sized = docs.select(id_col, F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"), key, row_spread().alias("spread"))
     return stored(sized, "mix-sizes")
 
 
-def copies_taken(rows: DataFrame, plan: DataFrame, source: Column, key: Column) -> DataFrame:
+def copies_taken(rows: DataFrame, plan: DataFrame, source: Column, key: Column, spread: Column) -> DataFrame:
     """``rows`` with a struct column ``mix``: the source's plan and the document's number of ``copies``."""
     plan = plan.select(F.struct("*").alias("mix"))
-    extra = F.coalesce(key <= F.col("mix.cut"), F.lit(False)).cast("int")
+    taken = (key < F.col("mix.cut")) | ((key == F.col("mix.cut")) & (spread < F.col("mix.share")))
+    extra = F.coalesce(taken, F.lit(False)).cast("int")
     joined = rows.join(plan, source.eqNullSafe(F.col("mix.source")))
     return joined.withColumn("mix", F.col("mix").withField("copies", F.col("mix.epochs") + extra))
 
@@ -111,11 +125,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, other columns unchanged.
 
     Documents without words follow their source's epochs. An empty table gives
-    an empty mix. Rows that repeat both id and text are taken or left together.
+    an empty mix. Of rows that repeat both id and text, the last epoch may take a part.
     """
     plan = plan_mix(sized_documents(docs))
-    rows = docs.select(F.struct("*").alias("row"))
-    mixed = copies_taken(rows, plan, F.col("row.source"), mix_key("row.doc_id", "row.text"))
+    rows = docs.select(F.struct("*").alias("row"), row_spread().alias("spread"))
+    mixed = copies_taken(rows, plan, F.col("row.source"), mix_key("row.doc_id", "row.text"), F.col("spread"))
     repeated = F.explode(F.array_repeat(F.col("row"), F.col("mix.copies"))).alias("row")
     return mixed.select(repeated).select("row.*")
 
@@ -123,6 +137,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, with its source's size and target."""
     sized = sized_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    mixed = copies_taken(sized, plan_mix(sized), F.col("source"), F.col("key"))
+    mixed = copies_taken(sized, plan_mix(sized), F.col("source"), F.col("key"), F.col("spread"))
     taken = (F.col("size") * F.col("mix.copies")).alias("taken")
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target", taken, F.col("mix.copies").alias("copies"))

@@ -68,7 +68,7 @@ def labels(spark):
 
 def _mix(docs):
     sized = source_mix.sized_documents(docs)
-    return source_mix.copies_taken(sized, source_mix.plan_mix(sized), F.col("source"), F.col("key")).select("doc_id", "size", "mix.copies")
+    return source_mix.copies_taken(sized, source_mix.plan_mix(sized), F.col("source"), F.col("key"), F.col("spread")).select("doc_id", "size", "mix.copies")
 
 
 def _languages(docs):
@@ -142,7 +142,7 @@ def test_stage_on_odd_rows(spark, tables, folder, name, stage, kind):
     elif name == "quality rules":
         assert ids == [3, 3, 4, 5, None]
     elif name == "SimHash near-dedup":
-        assert ids.count(None) == 2 and {4, 5, 6, 7} <= set(ids)
+        assert ids == [1, 3, 4, 5, 6, 7]
     elif name == "benchmark decontamination":
         assert ids == [1, 2, 3, 3, 5, 6, 7, None, None]
     elif name == "token files":
