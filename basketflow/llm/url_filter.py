@@ -25,26 +25,48 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
-#: Words of invented host names, for the labelled table: unwanted sites and ordinary ones.
-UNWANTED_NAMES = """adult-videos adult-dating xxx-tube hot-singles porn-hub casino-royal online-casino bets-online
-sports-bets poker-slots lucky-slots buy-pills pills-online viagra-shop spam-links seo-spam link-farm ads-server
-ad-tracker click-ads track-pixel tracking-ads payday-loans fast-loans free-iphone free-spins replica-watches
-crack-serial warez-download""".split()
-ORDINARY_NAMES = """news library museum weather cooking gardens history science physics university school recipes
-travel music theatre football cycling hiking photos forum wiki docs journal research hospital council parish
-village planets rivers stations theory notes reading thinking together another nation motion thesis author
-streets sherwood onward enterprise""".split()
-HOST_FORMS = ("{}.example.com", "www.{}.example.org", "blog.{}.example.net", "m.{}.example.com", "{}.example.net")
-PATHS = ("/", "/en/1024", "/de/77/", "/fr/5310.html", "/es/notes")
+#: Words in the names of unwanted sites (adult, gambling, pills, loans, piracy, spam), in several languages.
+UNWANTED_WORDS = """porn porno xxx xvideos sexcam sexchat camgirls escorts hentai nudes milf hotsingles adultdating casino kasino
+betting sportsbet poker slots jackpot roulette blackjack apuestas wetten tragamonedas spielautomaten parissportif pillsonline viagra
+cialis pharmacheap kamagra steroids paydayloans fastcash quickloan sofortkredit warez crackz keygen nulled torrents piratebay
+freeiphone giveaway replicawatch fakerolex seospam backlinks linkfarm adserver adtracker clickads popunder trackpixel getrich
+doubler freespins freecoins""".split()
+#: Words in the names of ordinary sites, in several languages; some look like unwanted ones.
+ORDINARY_WORDS = """news times herald tribune zeitung nachrichten journal monde periodico noticias gazette library bibliothek
+bibliotheque biblioteca museum museo musee university universidad universite hochschule college school schule escuela ecole
+science physics history geschichte histoire historia weather wetter meteo tiempo recipes kochen cuisine cocina garden jardin
+garten travel reisen voyage viajes theatre theater cinema music musik football futbol cycling hiking hospital klinik clinique
+pharmacy apotheke council gemeinde mairie ayuntamiento parliament government ministry sussex essex middlesex scunthorpe penistone
+analytics analysis classic therapist adidas address adopt tracking slotcars alphabet betterhomes bethlehem cockpit shuttlecock
+github gitlab docs wiki forum software developer cloud network photos camera books reading poetry village castle bridge railway
+bahn airport harbour energy solar water forest animals birds bank insurance market bakery coffee restaurant hotel architecture
+design studio foundation charity church community archive atlas planet thesis author notes example""".split()
+#: What either kind of site puts beside such a word.
+BESIDE = ("", "my", "the", "best", "free", "online", "live", "world", "24", "club", "city")
+ENDINGS = """com org net de fr es it nl eu io co.uk ac.uk gov.uk com.au edu info ch at be pl se ca co.jp com.br mx example.com
+example.org example.net""".split()
+SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
+PATHS = ("/", "/en/1024", "/de/77/", "/fr/5310.html", "/es/notes", "/2024/05/article", "")
 
 GRAM_LENGTHS = (3, 4, 5)
 FEATURE_BITS = 16
 
 
-def labelled_urls() -> list[tuple[str, str, bool]]:
-    """The built-in table: host, path and whether the site is unwanted."""
-    names = [(name, True) for name in UNWANTED_NAMES] + [(name, False) for name in ORDINARY_NAMES]
-    return [(form.format(n), PATHS[(i + k) % len(PATHS)], bad) for i, (n, bad) in enumerate(names) for k, form in enumerate(HOST_FORMS)]
+def labelled_urls(forms: int = 24) -> list[tuple[str, str, bool]]:
+    """The built-in table: host, path and whether the site is unwanted; ``forms`` hosts for each word.
+
+    Endings, subdomains, paths and the words beside take turns, the same for
+    both kinds of sites, so that only the word itself tells them apart.
+    """
+    table = []
+    for i, (word, unwanted) in enumerate([(w, True) for w in UNWANTED_WORDS] + [(w, False) for w in ORDINARY_WORDS]):
+        for k in range(forms):
+            turn = 7 * i + k
+            beside, dash = BESIDE[turn % len(BESIDE)], "-" * (turn % 3 == 0)
+            parts = [beside, word] if turn % 2 else [word, beside]
+            host = SUBDOMAINS[turn % len(SUBDOMAINS)] + dash.join(filter(None, parts)) + "." + ENDINGS[turn % len(ENDINGS)]
+            table.append((host, PATHS[turn % len(PATHS)], unwanted))
+    return table
 
 
 def _features(urls: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
