@@ -30,7 +30,7 @@ from basketflow.plans.checks import quality_summary, union_all
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import replace_table, scan_table, use_database
 from basketflow.sources.export import export_csv
-from basketflow.sources.files import data_files, exists, read_text, stored_copy, write_text
+from basketflow.sources.files import data_files, exists, read_text, remove_own, stored_copy, write_text
 from basketflow.sources.locations import work_dir
 from basketflow.sources.raw import RawSources, require_columns
 
@@ -53,6 +53,9 @@ SAMPLE_TABLE = "excel_validation_sample_co"
 DEFAULT_DATABASE = "grocery_lakehouse"
 MANIFEST = "manifest.json"
 
+# Folders of the exports that this process wrote, by the folder that holds them.
+_exports: dict[str, list[str]] = {}
+
 
 @dataclass(frozen=True)
 class Star:
@@ -115,6 +118,9 @@ KPI_TABLES: dict[str, tuple[Callable[[KpiInputs], DataFrame], str | None, list[s
     "gold_avg_days_reorder_cycle": (lambda s: kpis.avg_days_reorder_cycle_of_totals(s.per_order), None, []),
 }
 
+# Every table that a full refresh writes.
+ALL_TABLES = [*BRONZE_TABLES.values(), *SILVER_TABLES, *STAR_TABLES, *KPI_TABLES, SAMPLE_TABLE]
+
 
 def row_count_report(spark: SparkSession, tables: list[str], database: str | None = None) -> DataFrame:
     """Rows (table_name, row_count) counted from the stored tables."""
@@ -244,6 +250,7 @@ def export_for_validation(spark: SparkSession, out_dir: str, database: str | Non
     """
     root = out_dir.rstrip("/")
     folder, written, files = f"export-{uuid4().hex}", {}, {}
+    _exports.setdefault(root, []).append(f"{root}/{folder}")
     for name in [SAMPLE_TABLE, *KPI_TABLES]:
         df = read_kpi_table(spark, name, database) if name in KPI_TABLES else scan_table(spark, name, database)
         written[name] = f"{root}/{folder}/{name}"
@@ -259,6 +266,20 @@ def latest_export(spark: SparkSession, out_dir: str) -> dict[str, list[str]]:
     return {name: [f"{root}/{file}" for file in files] for name, files in json.loads(read_text(spark, f"{root}/{MANIFEST}")).items()}
 
 
+def replace_exports(spark: SparkSession, out_dir: str, database: str | None = None) -> list[str]:
+    """Export anew and remove the earlier exports that this process wrote; return the folders of all others.
+
+    Those are for the owner of the storage to remove.
+    """
+    root = out_dir.rstrip("/")
+    earlier = _exports.pop(root, [])
+    export_for_validation(spark, root, database)
+    for folder in earlier:
+        remove_own(spark, folder)
+    folders = [f"{root}/{name}" for name in data_files(spark, root) if name.startswith("export-")]
+    return [folder for folder in folders if folder not in _exports[root]]
+
+
 class Journal:
     """The finished steps of a run, kept in the shared folder under the run's id.
 
@@ -287,6 +308,23 @@ def log_checks(layers: Medallion) -> None:
         log.exception("the quality checks failed")
 
 
+def build_layers(
+    spark: SparkSession,
+    database: str,
+    n: int = sampling.SAMPLE_SIZE,
+    seed: int = sampling.SAMPLE_SEED,
+    run_id: str | None = None,
+) -> None:
+    """Rebuild everything that follows from the stored bronze tables; see ``full_refresh``."""
+    journal = Journal(spark, run_id)
+    journal.step("silver", lambda: build_silver(spark, stored_bronze(spark, database), database))
+    journal.step("checks", lambda: log_checks(Medallion(stored_bronze(spark, database))))
+    journal.step("star", lambda: build_star(spark, stored_silver(spark, database), database))
+    gold = stored_star(spark, database)
+    journal.step("kpis", lambda: build_kpis(spark, gold, database))
+    journal.step("sample", lambda: build_sample(spark, gold, database, n, seed))
+
+
 def full_refresh(
     spark: SparkSession,
     raw: RawSources,
@@ -305,15 +343,9 @@ def full_refresh(
     """
     previous = spark.catalog.currentDatabase()
     use_database(spark, database)
-    journal = Journal(spark, run_id)
     try:
-        journal.step("bronze", lambda: ingest_bronze(spark, raw, database))
-        journal.step("silver", lambda: build_silver(spark, stored_bronze(spark, database), database))
-        journal.step("checks", lambda: log_checks(Medallion(stored_bronze(spark, database))))
-        journal.step("star", lambda: build_star(spark, stored_silver(spark, database), database))
-        gold = stored_star(spark, database)
-        journal.step("kpis", lambda: build_kpis(spark, gold, database))
-        journal.step("sample", lambda: build_sample(spark, gold, database, n, seed))
+        Journal(spark, run_id).step("bronze", lambda: ingest_bronze(spark, raw, database))
+        build_layers(spark, database, n, seed, run_id)
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    return row_count_report(spark, [*BRONZE_TABLES.values(), *SILVER_TABLES, *STAR_TABLES, *KPI_TABLES, SAMPLE_TABLE], database)
+    return row_count_report(spark, ALL_TABLES, database)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.models import customers as customer_models
-from basketflow.models import evaluation, next_basket, propensity, recommend
-from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, retention, sampling, silver, sketches, star
+from basketflow.models import demand, evaluation, next_basket, next_order, propensity, recommend
+from basketflow.operators import baskets, behaviour, kpis, quality, reconcile, retention, sampling, silver, sketches, star, substitutes
 from basketflow.operators.ranking import sort_by_measure
-from basketflow.plans import deliveries, fact_by_day, jobs
+from basketflow.plans import deliveries, erasure, fact_by_day, jobs
 from basketflow.plans.checks import (
     orphan_counts,
     quality_summary,
@@ -29,7 +29,7 @@ from basketflow.plans.checks import (
 from basketflow.plans.layers import Medallion
 from basketflow.sources.catalog import preview, replace_table
 from basketflow.sources.export import read_exported
-from basketflow.sources.locations import source_tag, work_dir
+from basketflow.sources.locations import checkpointed, source_tag, work_dir
 from basketflow.sources.raw import load_sources, read_parquet_source
 from basketflow.streaming import order_streams, order_times
 
@@ -499,6 +499,17 @@ def full_refresh_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.full_refresh(spark, load_sources(spark, data_dir), jobs.DEFAULT_DATABASE)
 
 
+def _export_dir(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, "exports", source_tag(data_dir))
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a full refresh, then erase the customers who asked for it from all its tables; report each table's rows."""
+    full_refresh_bronze_to_gold(spark, data_dir)
+    requests = _extra_table(spark, data_dir, "erasure_requests")
+    return erasure.erase_customers(spark, requests, jobs.DEFAULT_DATABASE, _export_dir(spark, data_dir))
+
+
 def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sample and KPI tables as CSV folders; return the sample read back."""
     m = _layers(spark, data_dir)
@@ -506,8 +517,7 @@ def export_validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = jobs.stored_star(spark, orders=m.silver_orders)
     jobs.build_kpis(spark, gold)
     jobs.build_sample(spark, gold)
-    out_dir = work_dir(spark, "exports", source_tag(data_dir))
-    written = jobs.export_for_validation(spark, out_dir)
+    written = jobs.export_for_validation(spark, _export_dir(spark, data_dir))
     sample_schema = spark.table(jobs.SAMPLE_TABLE).schema
     return read_exported(spark, written[jobs.SAMPLE_TABLE], sample_schema)
 
@@ -587,6 +597,12 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.association_rules(itemsets, n_baskets)
 
 
+def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer when a product is out of stock: products of its aisle that customers take in its place."""
+    m = _layers(spark, data_dir)
+    return substitutes.product_substitutes(m.fact, m.silver_products)
+
+
 # Approximate summaries
 
 
@@ -709,6 +725,23 @@ def predict_next_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_basket.predict_next_baskets(m.fact, m.raw.shop_orders, _extra_table(spark, data_dir, "held_out_lines"))
 
 
+def predict_days_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many days each customer will order next."""
+    return next_order.predict_days_to_next_order(_layers(spark, data_dir).raw.shop_orders)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how often each product will be bought in the coming week; return the forecast of the last known week.
+
+    That one is made from earlier purchases only, to compare with the real ones.
+    """
+    lines = _layers(spark, data_dir).raw.order_lines.unionByName(_extra_table(spark, data_dir, "held_out_lines"))
+    daily = checkpointed(demand.daily_purchases(lines, _first_days(spark, data_dir)))
+    weekly = checkpointed(demand.by_week(daily))
+    replace_table(demand.coming_week(daily, weekly), "product_demand_forecast")
+    return demand.forecast_week(weekly, 0)
+
+
 def reorder_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted chance that each order line is a reorder, with a held-out split."""
     return propensity.reorder_propensity(_layers(spark, data_dir).fact)

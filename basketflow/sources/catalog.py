@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.sources.files import remove_own
+from basketflow.sources.files import data_files, remove_own
 
 KEEP_SECONDS = 24 * 3600
 
@@ -109,6 +109,21 @@ def _retire_versions(spark: SparkSession, folder: str, location: str) -> None:
         remove_own(spark, replaced.pop(0)[1])
 
 
+def remove_earlier_versions(spark: SparkSession, name: str, database: str | None = None) -> list[str]:
+    """Remove now what this process wrote of a table before the version it stored last; return what others wrote.
+
+    The folders returned are for the owner of the storage to remove. Queries
+    that still read a removed version fail.
+    """
+    folder = table_location(spark, name, database)
+    with _pointing:
+        replaced = _replaced.get(folder, [])
+        while replaced:
+            remove_own(spark, replaced[-1][1])
+            replaced.pop()
+        return [f"{folder}/{version}" for version in data_files(spark, folder) if f"{folder}/{version}" != _current[folder]]
+
+
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a whole stored table."""
     return spark.table(qualified(name, database))
