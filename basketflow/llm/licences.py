@@ -24,47 +24,58 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.storing import stored
 
-#: Customary short notices of each licence family.
-NOTICES = {
-    "apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "mit": [
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
+#: Names of each licence family, then its identifier in SPDX notices.
+NAMES = {
+    "apache": ["Apache License", "Apache-2.0"],
+    "mit": ["MIT License", "MIT"],
+    "isc": ["ISC License", "ISC"],
+    "bsd": ["BSD License", "BSD 3-Clause License", "BSD-3-Clause"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL-3.0"],
+    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1"],
+    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"],
+    "mozilla": ["Mozilla Public License", "MPL-2.0"],
+    "eclipse": ["Eclipse Public License", "EPL-2.0"],
+    "boost": ["Boost Software License", "BSL-1.0"],
+    "creative-commons": ["CC BY", "CC BY-SA", "Creative Commons Attribution International License", "CC-BY-4.0"],
+    "creative-commons-noncommercial": ["CC BY-NC", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial International License", "CC-BY-NC-4.0"],
+    "public-domain": ["Unlicense", "CC0-1.0"],
+}
+#: Notices of each family in other customary words.
+TEXTS = {
+    "apache": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "bsd": [
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-        "Released under the BSD 3-Clause License.",
-    ],
-    "creative-commons": [
-        "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."],
+    "agpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License."],
+    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "eclipse": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "creative-commons": ["CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "creative-commons-noncommercial": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
+        "CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
     "all-rights-reserved": ["All rights reserved.", "Copyright 2024 by the author. All rights reserved."],
     "public-domain": ["This work is in the public domain.", "Dedicated to the public domain under CC0 1.0."],
 }
+NOTICES = {
+    family: [
+        *(f"Licensed under {name}." for name in NAMES.get(family, [])[:-1]),
+        *(f"SPDX-License-Identifier: {name}" for name in NAMES.get(family, [])[-1:]),
+        *texts,
+    ]
+    for family, texts in TEXTS.items()
+}
 ORDINARY = "none"
 UNKNOWN = "unknown"
 
@@ -76,7 +87,8 @@ WRAPPED_CHARACTERS = 200
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit("([a-z0-9]+)"), 1)
+    """Words in lower case. Version numbers aren't words: they tell no family."""
+    return F.regexp_extract_all(F.lower(text), F.lit("([a-z][a-z0-9]*)"), 1)
 
 
 def _grams(words: Column) -> Column:
@@ -90,36 +102,62 @@ def _with_grams(paragraphs: DataFrame) -> DataFrame:
     return paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("grams", _grams(F.col("words")))
 
 
-def _notice_grams(notice: str, without: tuple[str, ...] = ()) -> set[str]:
-    words = re.findall("[a-z0-9]+", notice.lower())
-    return {gram for gram in (*words, *map(" ".join, zip(words, words[1:]))) if not set(gram.split()) & set(without)}
+def _notice_words(notice: str) -> list[str]:
+    return re.findall("[a-z][a-z0-9]*", notice.lower())
+
+
+def _notice_grams(notice: str) -> list[str]:
+    words = _notice_words(notice)
+    return sorted({*words, *map(" ".join, zip(words, words[1:]))})
+
+
+def _telling_words(notice: str) -> list[str]:
+    """The words of a notice that the fewest families use, longest first."""
+    families = [{word for text in texts for word in _notice_words(text)} for texts in NOTICES.values()]
+    used = {word: sum(word in family for family in families) for word in _notice_words(notice)}
+    return sorted((word for word in used if used[word] == min(used.values())), key=lambda word: (-len(word), word))
+
+
+def _known_notices() -> Column:
+    """The ``family``, ``words``, ``grams`` and ``telling`` words of all notices, as an array."""
+    known = [
+        {"family": family, "words": sorted(set(_notice_words(text))), "grams": _notice_grams(text), "telling": _telling_words(text)}
+        for family, texts in NOTICES.items()
+        for text in texts
+    ]
+    return F.from_json(F.lit(json.dumps(known)), "array<struct<family: string, words: array<string>, grams: array<string>, telling: array<string>>>")
+
+
+def _holds_most(held: Column, wanted: Column) -> Column:
+    return F.size(F.array_intersect(held, wanted)) >= MIN_TEMPLATE_SHARE * F.size(wanted)
 
 
 def _needed_words() -> str:
-    """Matches every text that can match a notice: without its longest words, too little of a notice is left."""
+    """Matches every text that can match a notice: without these words, too few of its telling words are left."""
     needed = set()
     for notice in sum(NOTICES.values(), []):
-        longest = sorted({gram for gram in _notice_grams(notice) if " " not in gram}, key=lambda word: (-len(word), word))
-        n = 1
-        while len(_notice_grams(notice, tuple(longest[:n]))) >= MIN_TEMPLATE_SHARE * len(_notice_grams(notice)):
-            n += 1
-        needed |= set(longest[:n])
+        telling = _telling_words(notice)
+        needed |= set(telling[: int((1 - MIN_TEMPLATE_SHARE) * len(telling)) + 1])
     return r"(?i)(?<![a-z0-9])(?:" + "|".join(sorted(needed)) + r")(?![a-z0-9])"
 
 
-def _matches_notice(text: Column) -> Column:
-    """Whether a text holds most words and pairs of neighbours of a notice."""
-    notices = [sorted(_notice_grams(notice)) for notice in sum(NOTICES.values(), [])]
-    known = F.from_json(F.lit(json.dumps(notices)), "array<array<string>>")
+def _matched_size(text: Column) -> Column:
+    """The size of the longest notice of which a text holds most words, pairs of neighbours and telling words; null if there is none."""
     held = F.transform(F.array(_words(text)), _grams)  # an array of one, so that the words are found once
-    most = F.exists(held, lambda grams: F.exists(known, lambda notice: F.size(F.array_intersect(grams, notice)) >= MIN_TEMPLATE_SHARE * F.size(notice)))
-    return F.when(text.rlike(_needed_words()), most).otherwise(False)
+    known = _known_notices()
+    matched = F.transform(held, lambda grams: F.filter(known, lambda notice: _holds_most(grams, notice["telling"]) & _holds_most(grams, notice["grams"])))
+    return F.when(text.rlike(_needed_words()), F.array_max(F.transform(F.flatten(matched), lambda notice: F.size(notice["grams"]))))
+
+
+def _matches_notice(text: Column) -> Column:
+    return _matched_size(text).isNotNull()
 
 
 def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
     """``doc_id``, ``line`` (from 0) and ``paragraph`` of each paragraph that isn't blank and matches ``pattern``.
 
-    Lines that match a notice only together are one paragraph, at the first of them.
+    Lines that match a notice only together are one paragraph, at the first of
+    them, even if the later ones match a notice of half its size.
     """
     wanted = pattern or r"\S"
     lines = F.col("lines")
@@ -135,8 +173,7 @@ def paragraphs_of(docs: DataFrame, pattern: str | None = None) -> DataFrame:
             F.sequence(F.lit(2), most),
             lambda n: (F.length(joined(i, n - 1)) < WRAPPED_CHARACTERS)
             & ~joined(i, n).rlike(r"\n[^\p{L}\p{N}\n]*(\n|$)")
-            & _matches_notice(joined(i, n))
-            & ~_matches_notice(joined(i + 1, n - 1)),
+            & (_matched_size(joined(i, n)) >= 2 * F.coalesce(_matched_size(joined(i + 1, n - 1)), F.lit(0))),
         )
         return F.when(possible, F.when(~_matches_notice(line), F.get(whole, F.lit(0))))
 
@@ -190,12 +227,11 @@ class LicenceModel:
 
     def name_families(self, scored: DataFrame) -> DataFrame:
         """Add ``family`` to scored paragraphs; null for ordinary text."""
-        confirmed = F.lit(False)
-        for family, texts in NOTICES.items():
-            for text in texts:
-                words = sorted(set(re.findall("[a-z0-9]+", text.lower())))
-                held = F.size(F.array_intersect("words", F.array(*map(F.lit, words)))) / len(words)
-                confirmed = confirmed | ((F.col("likely") == family) & (held >= MIN_TEMPLATE_SHARE))
+        words, likely = F.col("words"), F.col("likely")
+        confirmed = F.exists(
+            _known_notices(),
+            lambda notice: (notice["family"] == likely) & _holds_most(words, notice["telling"]) & _holds_most(words, notice["words"]),
+        )
         family = F.when(confirmed, F.col("likely")).otherwise(UNKNOWN)
         return scored.withColumn("family", F.when(F.col("probability") > self.limit, family))
 
@@ -229,15 +265,31 @@ def learn_licences(docs: DataFrame) -> LicenceModel:
     return model
 
 
+def _without_continuations(found: DataFrame) -> DataFrame:
+    """Leave out lines that only go on with a wrapped notice right above them: of its family or ``unknown``."""
+    by_line = Window.partitionBy("doc_id").orderBy("line")
+    end = F.col("line") + F.size(F.split("paragraph", "\n"))
+    before = by_line.rangeBetween(Window.unboundedPreceding, -1)
+    numbered = found.withColumn("apart", F.coalesce(F.col("line") > F.max(end).over(before), F.lit(True)).cast("int"))
+    numbered = numbered.withColumn("block", F.sum("apart").over(by_line))
+    wrapped = F.when(F.col("paragraph").contains("\n"), F.col("family"))
+    in_block = Window.partitionBy("doc_id", "block").orderBy("line").rangeBetween(Window.unboundedPreceding, -1)
+    above = F.last(wrapped, ignorenulls=True).over(in_block)
+    goes_on = above.isNotNull() & F.col("family").isin(F.lit(UNKNOWN), above)
+    return numbered.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).where("not goes_on").select(found.columns)
+
+
 def licence_notices(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line``, ``family``, ``probability`` and ``paragraph`` of each licence notice.
 
     Null and empty texts have no paragraphs. Every document that repeats a
-    notice, and every repeated line, has its own row.
+    notice, and every repeated line, has its own row. A notice wrapped over
+    several lines has one row, at its first line.
     """
     model = learn_licences(docs)
     found = model.name_families(model.score(paragraphs_of(docs, model.informative_pattern())))
-    return found.where(F.col("family").isNotNull()).select("doc_id", "line", "family", "probability", "paragraph")
+    found = found.where(F.col("family").isNotNull()).select("doc_id", "line", "family", "probability", "paragraph")
+    return _without_continuations(found)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

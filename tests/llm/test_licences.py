@@ -38,3 +38,38 @@ def test_wrapped_notices_have_their_family(spark):
     found = _families(spark, texts)
     assert {(0, 2, "mit"), (1, 0, "gpl")} <= found
     assert not {(0, 2, "unknown"), (0, 3, "unknown"), (1, 0, "unknown"), (1, 1, "unknown")} & found
+
+
+#: Notices in other words than those the model learns from.
+UNSEEN = {
+    "apache": ["SPDX-License-Identifier: Apache-1.1", "Distributed under the Apache License 2.0"],
+    "mit": ["Released under the MIT License", "This project is licensed under the terms of the MIT license."],
+    "isc": ["Distributed under the ISC License", "// SPDX-License-Identifier: ISC"],
+    "bsd": ["SPDX-License-Identifier: BSD-2-Clause", "Released under the BSD 2-Clause License."],
+    "gpl": ["SPDX-License-Identifier: GPL-2.0-only", "This work is licensed under the GNU General Public License, version 3."],
+    "lgpl": ["SPDX-License-Identifier: LGPL-3.0-only", "Released under the GNU Lesser General Public License, version 3"],
+    "agpl": ["SPDX-License-Identifier: AGPL-3.0-or-later", "Released under the GNU Affero General Public License v3"],
+    "mozilla": ["/* SPDX-License-Identifier: MPL-2.0 */", "Distributed under the Mozilla Public License 1.1"],
+    "eclipse": ["SPDX-License-Identifier: EPL-1.0", "Released under the Eclipse Public License - v 1.0"],
+    "boost": ["SPDX-License-Identifier: BSL-1.0", "Released under the Boost Software License"],
+    "creative-commons": ["CC BY-SA 3.0", "Text is licensed under CC BY-SA 3.0"],
+    "creative-commons-noncommercial": ["CC BY-NC 2.0", "Photos are licensed under CC BY-NC-SA 3.0"],
+    "public-domain": ["SPDX-License-Identifier: CC0-1.0", "This book is in the public domain."],
+    "all-rights-reserved": ["(c) 2019 Some Company. All rights reserved."],
+}
+
+
+def test_unseen_notices_of_every_family(spark):
+    rng = random.Random(3)
+    wanted = [(family, text) for family, texts in UNSEEN.items() for text in texts]
+    found = _families(spark, [*(text for _, text in wanted), *("\n".join(_prose(rng, 5)) for _ in range(200))])
+    named = {doc_id: family for doc_id, _, family in found}
+    wrong = [(family, text, named.get(i)) for i, (family, text) in enumerate(wanted) if named.get(i) != family]
+    assert not wrong
+    assert len(found) == len(wanted)
+
+
+def test_wrapped_notice_has_one_row(spark):
+    rng = random.Random(4)
+    found = _families(spark, [MIT, GPL, f"{GPL}\n\n{GPL}", *("\n".join(_prose(rng, 5)) for _ in range(100))])
+    assert found == {(0, 2, "mit"), (1, 0, "gpl"), (2, 0, "gpl"), (2, 4, "gpl")}
