@@ -31,19 +31,19 @@ from basketflow.llm.storing import stored
 
 #: Names of each licence family, then its identifier in SPDX notices.
 NAMES = {
-    "apache": ["Apache License", "Apache-2.0"],
-    "mit": ["MIT License", "MIT"],
-    "isc": ["ISC License", "ISC"],
-    "bsd": ["BSD License", "BSD 3-Clause License", "BSD-3-Clause"],
-    "gpl": ["GNU General Public License", "GNU GPL", "GPL-3.0"],
-    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1"],
-    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"],
-    "mozilla": ["Mozilla Public License", "MPL-2.0"],
-    "eclipse": ["Eclipse Public License", "EPL-2.0"],
-    "boost": ["Boost Software License", "BSL-1.0"],
+    "apache": ["the Apache License", "Apache-2.0"],
+    "mit": ["the MIT License", "MIT"],
+    "isc": ["the ISC License", "ISC"],
+    "bsd": ["the BSD License", "the BSD 3-Clause License", "BSD-3-Clause"],
+    "gpl": ["the GNU General Public License", "the GNU GPL", "GPL-3.0"],
+    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1"],
+    "agpl": ["the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"],
+    "mozilla": ["the Mozilla Public License", "MPL-2.0"],
+    "eclipse": ["the Eclipse Public License", "EPL-2.0"],
+    "boost": ["the Boost Software License", "BSL-1.0"],
     "creative-commons": ["CC BY", "CC BY-SA", "Creative Commons Attribution International License", "CC-BY-4.0"],
     "creative-commons-noncommercial": ["CC BY-NC", "CC BY-NC-SA", "Creative Commons Attribution-NonCommercial International License", "CC-BY-NC-4.0"],
-    "public-domain": ["Unlicense", "CC0-1.0"],
+    "public-domain": ["the Unlicense", "CC0-1.0"],
 }
 #: Notices of each family in other customary words.
 TEXTS = {
