@@ -13,8 +13,7 @@ from basketflow.llm.wordhash import gram_hashes, within_text, word_blocks, word_
 
 BITMAP_BITS = 23
 REPEATED_BITS = 27
-BUCKET_BITS = 10
-KEPT_BYTES = 5
+BUCKET_RUNS = 1 << 24
 
 
 def leading_bits_bitmap(hashes: DataFrame) -> np.ndarray:
@@ -33,16 +32,17 @@ def leading_bits_bitmap(hashes: DataFrame) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
 
-def repeated_grams_bitmap(texts: DataFrame, length: int) -> np.ndarray:
+def repeated_grams_bitmap(texts: DataFrame, length: int, n_words: int) -> np.ndarray:
     """A flag for each value of the leading ``REPEATED_BITS`` bits: whether a run of ``length`` words that several rows hold has it.
 
     Words are compared without ASCII case. Each block of texts sends the hashes
-    of its distinct runs, cut to ``KEPT_BYTES`` bytes after the bits that name their
+    of its distinct runs, cut to 32 bits after those that name their
     bucket, and sends those that several of its texts hold twice. What reaches a bucket twice is
-    repeated. A few more flags may be set, never too few.
+    repeated. A few more flags may be set, never too few. There are so many
+    buckets that each gets about ``BUCKET_RUNS`` of the ``n_words`` runs at most.
     """
-    buckets, kept_bits = 1 << BUCKET_BITS, 8 * KEPT_BYTES
-    flags = 1 << (REPEATED_BITS - BUCKET_BITS)
+    bucket_bits = min(max((n_words // BUCKET_RUNS).bit_length(), 10), REPEATED_BITS - 3)
+    buckets, flags = 1 << bucket_bits, 1 << (REPEATED_BITS - bucket_bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,20 +54,17 @@ def repeated_grams_bitmap(texts: DataFrame, length: int) -> np.ndarray:
                 same = grams[1:] == grams[:-1]
                 several = np.unique(grams[1:][same & (owner[1:] != owner[:-1])])
                 sent = np.sort(np.concatenate([grams[np.append(True, ~same)[: len(grams)]], several]))
-                edges = np.searchsorted(sent >> np.uint64(64 - BUCKET_BITS), np.arange(buckets + 1, dtype=np.uint64))
-                cut = (sent >> np.uint64(64 - BUCKET_BITS - kept_bits)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]
-                offsets = pa.py_buffer((edges * KEPT_BYTES).astype(np.int32).tobytes())
+                edges = np.searchsorted(sent >> np.uint64(64 - bucket_bits), np.arange(buckets + 1, dtype=np.uint64))
+                cut = (sent >> np.uint64(32 - bucket_bits)).astype(np.uint32)
+                offsets = pa.py_buffer((edges * cut.itemsize).astype(np.int32).tobytes())
                 packed = pa.Array.from_buffers(pa.binary(), buckets, [None, offsets, pa.py_buffer(cut.tobytes())])
                 filled = np.flatnonzero(np.diff(edges))
                 yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), packed.take(pa.array(filled))], ["bucket", "grams"])
 
     def repeated(table: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(table.column("grams").to_pylist()), dtype=np.uint8).reshape(-1, KEPT_BYTES)
-        grams = np.zeros((len(data), 8), dtype=np.uint8)
-        grams[:, :KEPT_BYTES] = data
-        grams = np.sort(grams.view("<u8").ravel())
+        grams = np.sort(np.frombuffer(b"".join(table.column("grams").to_pylist()), dtype=np.uint32))
         found = np.zeros(flags, dtype=bool)
-        found[grams[1:][grams[1:] == grams[:-1]] >> np.uint64(kept_bits - REPEATED_BITS + BUCKET_BITS)] = True
+        found[grams[1:][grams[1:] == grams[:-1]] >> np.uint32(32 - REPEATED_BITS + bucket_bits)] = True
         return pa.table({"bucket": table.column("bucket")[:1], "flags": pa.array([np.packbits(found).tobytes()], pa.binary())})
 
     packed = texts.mapInArrow(pack, "bucket int, grams binary")
