@@ -32,10 +32,19 @@ def leading_bits_bitmap(hashes: DataFrame) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
 
-def repeated_grams_bitmap(texts: DataFrame, length: int, n_words: int) -> np.ndarray:
+def flagged_rows(batches: Iterator[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose hash, in the first column, has its flag set in a packed bitmap of leading bits."""
+    for batch in batches:
+        slot = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+        flags = packed[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1
+        yield batch.filter(pa.array(flags == 1))
+
+
+def repeated_grams_bitmap(texts: DataFrame, once: np.ndarray, length: int, n_words: int) -> np.ndarray:
     """A flag for each value of the leading ``REPEATED_BITS`` bits: whether a run of ``length`` words that several rows hold has it.
 
-    Words are compared without ASCII case. Each block of texts sends the hashes
+    ``texts`` has a hash of each row and its text; rows without a flag in
+    ``once`` are left out. Words are compared without ASCII case. Each block of texts sends the hashes
     of its distinct runs, cut to 32 bits after those that name their
     bucket, and sends those that several of its texts hold twice. What reaches a bucket twice is
     repeated. A few more flags may be set, never too few. There are so many
@@ -45,8 +54,8 @@ def repeated_grams_bitmap(texts: DataFrame, length: int, n_words: int) -> np.nda
     buckets, flags = 1 << bucket_bits, 1 << (REPEATED_BITS - bucket_bits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in word_blocks(batch.column(0)):
+        for batch in flagged_rows(batches, once):
+            for words in word_blocks(batch.column(1)):
                 inside = np.flatnonzero(within_text(words, length))
                 grams = gram_hashes(word_hashes(words, fold_case=True), length)[inside]
                 order = np.argsort(grams, kind="stable")
