@@ -53,6 +53,17 @@ def test_feed_in_several_batches(spark, scratch):
     assert spark.read.parquet(rejected.sink).count() == 3
 
 
+def test_a_batch_writes_one_file_per_day(spark, scratch):
+    # Made-up feed: 200 orders on each of three days.
+    days = [datetime(2024, 5, day, 12) for day in (1, 2, 3)]
+    feed = [(1000 * i + n, day, day) for i, day in enumerate(days) for n in range(200)]
+    spark.createDataFrame(feed, order_times.SCHEMA).write.parquet(f"{scratch}/days/order_times.parquet")
+    stream = read_source_stream(spark, f"{scratch}/days", "order_times", schema=order_times.SCHEMA)
+    stored = order_times.store_order_times(stream, *(StreamPaths.under(f"{scratch}/days/{name}") for name in ("accepted", "rejected")))
+    per_file = Counter(map(tuple, stored.select("order_date", F.input_file_name()).collect()))
+    assert sorted((day, rows) for (day, _), rows in per_file.items()) == [(day.date(), 200) for day in days]
+
+
 def _facts_by_day(spark, folder, log, days):
     lines = _table(spark, folder, "order_lines").unionByName(_table(spark, folder, "held_out_lines"))
     by_day = defaultdict(Counter)
