@@ -42,7 +42,7 @@ def customer_features(fact: DataFrame, customers: DataFrame, orders: DataFrame)
         "total_orders",
         F.log1p(F.col("total_orders").cast("double")).alias("log_orders"),
         (F.coalesce(F.col("lines"), F.lit(0)).cast("double") / F.col("total_orders")).alias("lines_per_order"),
-        F.coalesce(F.col("reordered_lines") / F.col("flagged_lines"), F.lit(0.0)).alias("reorder_share"),
+        F.coalesce(F.try_divide("reordered_lines", "flagged_lines"), F.lit(0.0)).alias("reorder_share"),
         F.coalesce(F.col("avg_gap"), F.lit(NO_REPEAT_GAP)).alias("avg_gap_days"),
     )
 

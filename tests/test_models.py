@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from basketflow.models import customers as customer_models
 from basketflow.models import next_basket, propensity, recommend
 from basketflow.plans import queries as q
 
@@ -20,6 +21,15 @@ def test_kmeans_segments(spark, small_dir):
     assert again == {r.user_id: r.cluster for r in rows}
 
 
+def test_customer_without_a_reorder_flag_has_features(spark):
+    # Made-up customers: no line of "a" has a flag, one of two of "b" is a reorder.
+    fact = spark.createDataFrame([("a", None), ("a", None), ("b", 1), ("b", 0)], "user_id string, reordered int")
+    dimension = spark.createDataFrame([("a", "New", 1, 2), ("b", "New", 1, 2)], "user_id string, customer_segment string, segment_sort int, total_orders long")
+    orders = spark.createDataFrame([("a", 3), ("b", None)], "user_id string, days_since_prior_order int")
+    found = customer_models.customer_features(fact, dimension, orders).select("user_id", "reorder_share", "avg_gap_days").collect()
+    assert sorted(map(tuple, found)) == [("a", 0.0, 3.0), ("b", 0.5, 30.0)]
+
+
 def test_recommendations_find_held_out_products(spark):
     # Made-up shoppers in two groups with disjoint favourite products; each
     # shopper skips one product of their group, which should be recommended.
