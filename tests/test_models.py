@@ -125,3 +125,10 @@ def test_candidates_leave_enough_unbought_products(spark):
     per_customer = {u: {r.item_idx: r.score for r in found if r.user_idx == u} for u in range(3)}
     assert set(per_customer[0]) == set(range(92, 100)) and set(per_customer[1]) == set(range(95, 100))
     assert per_customer[1][99] == 198.0 and len(per_customer[2]) == 100
+
+
+def test_a_customer_is_joined_once_per_shelf(spark):
+    size = recommend.SHELF
+    customers = spark.createDataFrame([(0, 0, [1.0], 0), (0, 1, [1.0], size - 10), (1, 2, [1.0], size - 9)], "group int, user_idx int, taste array<double>, bought long")
+    shelves = recommend.wanted_shelves(customers, extra=10).select("user_idx", "wanted", "shelf").collect()
+    assert sorted(map(tuple, shelves)) == [(0, 10, 0), (1, size, 0), (2, size + 1, 0), (2, size + 1, 1)]
