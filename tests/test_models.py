@@ -132,3 +132,11 @@ def test_a_customer_is_joined_once_per_shelf(spark):
     customers = spark.createDataFrame([(0, 0, [1.0], 0), (0, 1, [1.0], size - 10), (1, 2, [1.0], size - 9)], "group int, user_idx int, taste array<double>, bought long")
     shelves = recommend.wanted_shelves(customers, extra=10).select("user_idx", "wanted", "shelf").collect()
     assert sorted(map(tuple, shelves)) == [(0, 10, 0), (1, size, 0), (2, size + 1, 0), (2, size + 1, 1)]
+
+
+def test_pairs_meet_the_whole_next_basket(spark):
+    # Made-up pairs: "u" takes "a" and "c" next, nothing is known of "v".
+    pairs = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a")], "user_id string, product_id string")
+    baskets = spark.createDataFrame([("u", "a"), ("u", "c")], "user_id string, product_id string")
+    found = next_basket.with_next_basket(pairs, baskets).collect()
+    assert sorted((r.user_id, r.product_id, sorted(r.basket), r.hit) for r in found) == [("u", "a", ["a", "c"], True), ("u", "b", ["a", "c"], False)]
