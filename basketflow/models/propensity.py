@@ -12,17 +12,18 @@ product's track record:
 
 Customers are split into training and held-out groups by a hash of the
 customer id, so the split is repeatable and no customer's lines straddle
-it. Product statistics are one row per product and join back with a
-checked broadcast; every line is scored, with its split named. The line
-features are kept (spilling to disk) while the model is fitted and the
-lines scored, and the scores are checkpointed, so the fact is computed once.
+it. Product statistics are one row per product; every line is scored, with its
+split named. While the model is fitted and the lines scored, the line features
+and the product statistics stand in Parquet files, so the fact is computed once.
+Most features have few values, so the files are small, and Spark knows the size
+of the statistics and sends them to the lines where they are small enough,
+instead of shuffling the lines.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.parsing import lenient_int
 from basketflow.operators.joins import lookup_join
+from basketflow.sources.files import stored_copy
 from basketflow.sources.locations import checkpointed
 
 FEATURES = [
@@ -87,15 +89,11 @@ def product_track_record(lines: DataFrame) -> DataFrame:
 
 def reorder_propensity(fact: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> DataFrame:
     """Every labelled line with its split, flag and predicted reorder probability."""
-    lines = line_features(fact).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _fit_and_score(lines, max_iter, reg_param)
-    finally:
-        lines.unpersist()
+    with stored_copy(line_features(fact), "line-features") as lines, stored_copy(product_track_record(lines), "track-record") as record:
+        return _fit_and_score(lines, record, max_iter, reg_param)
 
 
-def _fit_and_score(lines: DataFrame, max_iter: int, reg_param: float) -> DataFrame:
-    record = product_track_record(lines)
+def _fit_and_score(lines: DataFrame, record: DataFrame, max_iter: int, reg_param: float) -> DataFrame:
     featured = lookup_join(lines, record, on="product_id", how="left").fillna(
         {"product_reorder_share": 0.5, "log_product_customers": 0.0}
     )

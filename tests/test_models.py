@@ -140,3 +140,12 @@ def test_pairs_meet_the_whole_next_basket(spark):
     baskets = spark.createDataFrame([("u", "a"), ("u", "c")], "user_id string, product_id string")
     found = next_basket.with_next_basket(pairs, baskets).collect()
     assert sorted((r.user_id, r.product_id, sorted(r.basket), r.hit) for r in found) == [("u", "a", ["a", "c"], True), ("u", "b", ["a", "c"], False)]
+
+
+def test_lines_are_not_shuffled_to_meet_small_product_statistics(spark, small_dir, monkeypatch):
+    def plan(lines, record, *_):
+        return lines.join(record, "product_id", "left")._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(propensity, "_fit_and_score", plan)
+    found = propensity.reorder_propensity(q.fact_order_lines(spark, small_dir))
+    assert "BroadcastHashJoin" in found and "hashpartitioning" not in found
