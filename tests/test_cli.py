@@ -13,7 +13,7 @@ def test_lists_every_query(capsys):
     listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == query_names()
     assert "kpi_top_products" in listed and "full_refresh_bronze_to_gold" in listed
-    assert len(listed) == 102
+    assert len(listed) == 106
 
 
 def test_run_writes_parquet(spark, small_dir, tmp_path):
