@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from basketflow.plans import queries as q
 
+#: Queries that need the totals of each order and no single lines.
+BY_ORDER = [
+    "order_reorder_share_distribution",
+]
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -61,3 +70,22 @@ def test_replaced_table_stays_readable(spark):
     held = replace_table(spark.range(3).toDF("id"), "versions")
     replace_table(spark.range(5).toDF("id"), "versions")
     assert held.count() == 3 and scan_table(spark, "versions").count() == 5
+
+
+def nearest_step(plan: str, column: str) -> str:
+    """The join or aggregate nearest to the table with ``column`` in a plan."""
+    rows = [(re.search("[A-Z]", row).start(), row) for row in plan.splitlines() if re.search("[A-Z]", row)]
+    at = next(i for i, (_, row) in enumerate(rows) if "Relation" in row and column in row)
+    depth = rows[at][0]
+    for left, row in reversed(rows[:at]):
+        if left < depth:
+            depth = left
+            if row[left:].startswith(("Join", "Aggregate")):
+                return row[left:].split()[0]
+    return ""
+
+
+@pytest.mark.parametrize("name", BY_ORDER)
+def test_lines_are_added_up_before_they_meet_orders(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(q, "_publish", lambda df, *_: df)
+    assert nearest_step(optimized_of(getattr(q, name)(spark, small_dir)), "add_to_cart_order") == "Aggregate"
