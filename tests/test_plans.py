@@ -11,6 +11,8 @@ from basketflow.plans import queries as q
 #: Queries that need the totals of each order and no single lines.
 BY_ORDER = [
     "order_reorder_share_distribution",
+    "reorder_rate_by_order_number",
+    "reorder_rate_by_days_since_prior",
 ]
 
 
