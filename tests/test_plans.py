@@ -14,6 +14,8 @@ BY_ORDER = [
     "reorder_rate_by_order_number",
     "reorder_rate_by_days_since_prior",
     "customer_reorder_profile",
+    "basket_size_by_hour",
+    "basket_size_distribution",
 ]
 
 
