@@ -16,6 +16,7 @@ BY_ORDER = [
     "customer_reorder_profile",
     "basket_size_by_hour",
     "basket_size_distribution",
+    "day_hour_order_heatmap",
 ]
 
 
