@@ -19,6 +19,14 @@ BY_ORDER = [
     "day_hour_order_heatmap",
     "kpi_orders_by_hour_of_day",
     "kpi_orders_by_day_of_week",
+    "kpi_orders_by_reorder_cycle_distinct",
+    "kpi_lines_by_reorder_cycle",
+    "reorder_cycle_by_segment",
+    "kpi_total_orders",
+    "kpi_total_customers",
+    "kpi_reorder_rate",
+    "kpi_avg_days_reorder_cycle",
+    "kpi_customers_by_segment",
 ]
 
 
