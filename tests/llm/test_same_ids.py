@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.llm import decontaminate, simhash, source_mix
+from basketflow.llm.identity import document_key, flagged_documents, one_of_each, without_documents
+from basketflow.llm.storing import stored
 
 WORDS = [f"word{i}" for i in range(400)]
 ITEM = "which river flows past the old mill before it meets the sea near the northern harbour town"
@@ -70,3 +72,17 @@ def test_the_plan_matches_a_plain_walk(spark):
             expected = own.epochs + (left > r.size / 2)
             assert copies[r.doc_id] == expected or r.size == 0
             left -= r.size
+
+
+def test_texts_that_stay_are_not_shuffled(spark):
+    """Documents are removed by their keys; only texts that may have to go are sent to them. The texts are made up."""
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
+    docs = stored(docs, "made-up-documents")
+    gone = stored(docs.where("doc_id % 10 = 0").select(document_key().alias("key")), "made-up-keys")
+    assert sorted(r.doc_id for r in without_documents(docs, gone).collect()) == [i for i in range(4000) if i % 10]
+    twice = docs.unionByName(docs)
+    assert sorted(r.doc_id for r in one_of_each(twice, gone).collect()) == list(range(0, 4000, 10))
+    surely, possible = flagged_documents(docs, gone)
+    assert surely.count() > 3500 and possible.count() >= 400
+    plan = surely._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
