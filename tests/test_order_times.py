@@ -128,3 +128,17 @@ def test_cohorts(spark):
 def test_names_are_case_folded(spark):
     names = spark.createDataFrame([("5 µm",), ("5 μm",), ("ſalt",), ("SALT",), ("plain",)], "name string")
     assert {r.norm for r in text_anomalies(names, "products", "name").collect()} == {"5 μm", "salt"}
+
+
+def test_a_delivery_stores_no_copy_of_whole_days(spark, monkeypatch):
+    # Made-up orders of one day, of which one is delivered again with another hour.
+    columns = "order_id string, user_id string, eval_set string, order_number string, order_dow string, order_hour_of_day string, days_since_prior_order string"
+    orders = [(str(i), "u", "prior", "1", "0", "10", None) for i in range(30)]
+    lines = spark.createDataFrame([(i, 7, 1, 0) for i in range(30)], "order_id long, product_id long, add_to_cart_order int, reordered int")
+    days = spark.createDataFrame([(str(i), date(2024, 1, 1)) for i in range(30)], "order_id string, order_date date")
+    sent = spark.createDataFrame([(date(2024, 2, 1), *orders[5][:5], "11", None)], f"delivery_date date, {columns}")
+    copied, copy = [], fact_by_day.stored_copy
+    monkeypatch.setattr(fact_by_day, "stored_copy", lambda df, name: copied.append((name, df.count())) or copy(df, name))
+    report = fact_by_day.load_by_day(lines, spark.createDataFrame(orders, columns), sent, days)
+    assert [tuple(r) for r in report.collect()] == [(date(2024, 1, 1), 30, 1, 30, date(2024, 2, 1))]
+    assert copied == [("order-days", 30), ("delivered-lines", 1)]
