@@ -9,7 +9,7 @@ switches it gets than its popularity explains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.ranking import top_n_per_group
@@ -20,15 +20,16 @@ MIN_SWITCHES = 2
 def switches(fact: DataFrame, products: DataFrame) -> DataFrame:
     """``aisle_id``, ``product_id``, ``substitute_id`` and the number of ``switches`` from one to the other.
 
-    Successive orders meet through the customer, the aisle and the order
-    number, so a customer with very many orders is spread over all tasks.
+    What a customer takes is dealt out by customer and aisle once, both to find
+    the orders with a single product and to compare each with the next one.
     """
     aisles = products.groupBy("product_id").agg(F.min("aisle_id").alias("aisle_id"))
     taken = fact.select("user_id", "order_number", "product_id").join(aisles, "product_id")
-    visits = taken.groupBy("user_id", "aisle_id", "order_number").agg(F.min("product_id").alias("product_id"), F.max("product_id").alias("other"))
-    single = visits.where("product_id = other").drop("other")
-    later = single.select("user_id", "aisle_id", (F.col("order_number") - 1).alias("order_number"), F.col("product_id").alias("substitute_id"))
-    switched = single.join(later, ["user_id", "aisle_id", "order_number"]).where("product_id <> substitute_id")
+    visits = taken.repartition("user_id", "aisle_id").groupBy("user_id", "aisle_id", "order_number")
+    single = visits.agg(F.min("product_id").alias("product_id"), F.max("product_id").alias("other")).where("product_id = other")
+    in_order = Window.partitionBy("user_id", "aisle_id").orderBy("order_number")
+    following = single.withColumns({"next_number": F.lead("order_number").over(in_order), "substitute_id": F.lead("product_id").over(in_order)})
+    switched = following.where("next_number = order_number + 1 and product_id <> substitute_id and aisle_id is not null")
     return switched.groupBy("aisle_id", "product_id", "substitute_id").agg(F.count("*").alias("switches"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketflow.operators import behaviour
+from basketflow.operators import behaviour, substitutes
 
 
 @pytest.fixture
@@ -30,3 +30,13 @@ def test_purchases_are_dealt_out_once_for_intervals(large_tables):
     assert [tuple(r) for r in found.collect()] == [("p", 1, 10.0)]
     # Repeated orders, customers, both sides of the join, purchases, products.
     assert _shuffles(found) == 6
+
+
+def test_visits_are_dealt_out_once_for_switches(large_tables):
+    rows = [("u", 1, "a"), ("u", 1, "a"), ("u", 2, "b"), ("u", 4, "a"), ("u", None, "a"), ("v", 1, "a"), ("v", 1, "b"), ("v", 2, "a")]
+    fact = large_tables.createDataFrame(rows, "user_id string, order_number int, product_id string")
+    products = large_tables.createDataFrame([("a", "1"), ("b", "1")], "product_id string, aisle_id string")
+    found = substitutes.switches(fact, products)
+    assert [tuple(r) for r in found.collect()] == [("1", "a", "b", 1)]
+    # Lines and products by product, visits by customer and aisle, pairs of products.
+    assert _shuffles(found) == 4
