@@ -10,6 +10,7 @@ import pytest
 from basketflow.models.evaluation import hit_rates, next_baskets
 from basketflow.operators.quality import column_profile, text_anomalies
 from basketflow.operators.sampling import sample_customers
+from basketflow.plans import deliveries
 from basketflow.plans import queries as q
 from basketflow.sources.raw import RAW_SCHEMAS
 from tiny_tables import write_tiny_tables
@@ -107,3 +108,10 @@ def test_column_profile(spark):
     table = spark.createDataFrame(rows, "word string, n int")
     assert {tuple(r) for r in column_profile(table, "t").collect()} == {("t", "word", 4, 3, 2, 2), ("t", "n", 4, 3, 2, None)}
     assert {tuple(r) for r in column_profile(table.limit(0), "t").collect()} == {("t", "word", 0, 0, 0, 0), ("t", "n", 0, 0, 0, None)}
+
+
+def test_tables_that_deliveries_leave_alone_are_checked_once(spark, delivered, monkeypatch):
+    checked, summary = [], deliveries.quality_summary
+    monkeypatch.setattr(deliveries, "quality_summary", lambda m, *tables: checked.append(tables) or summary(m, *tables))
+    q.quality_check_history(spark, delivered)
+    assert sorted(map(str, checked)) == sorted(map(str, [(["aisles", "departments", "order_lines", "products"],), *[(["orders"],)] * 3]))
