@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketflow.operators import baskets
+from basketflow.operators import baskets, kpis
 
 # Made-up baskets: a staple in most orders, a few pairs, odd repeats.
 BASKETS = {
@@ -86,3 +86,14 @@ def test_no_pairs(spark):
     fact = fact_of(spark, {"o1": ["a"], "o2": ["b"]})
     assert baskets.top_pairs(fact, k=10).count() == 0
     assert fact.where(F.lit(False)).count() == 0
+
+
+def test_names_with_many_repeated_lines_do_not_hide_others(spark):
+    # Made-up lines: "often" has 14 lines in two orders, "a" and "b" one in each of three and two orders.
+    lines = [("1", "1")] * 5 + [("2", "1")] * 4 + [(o, "3") for o in "123"] + [(o, "4") for o in "12"] + [("9", "4"), ("9", "5")]
+    lines = [(*line, 1) for line in [*lines, *[("1", "2")] * 5]]
+    lines = spark.createDataFrame(lines, "order_id string, product_id string, reordered int")
+    orders = spark.createDataFrame([("1",), ("1",), ("2",), ("3",)], "order_id string")
+    products = spark.createDataFrame([("1", "often"), ("2", "often"), ("3", "a"), ("4", "b"), ("5", "c")], "product_id string, product_name string")
+    found = [[tuple(r) for r in kpis.top_names_by_distinct_orders(lines, orders, products, k).collect()] for k in (1, 2, 9)]
+    assert found == [[("a", 3)], [("a", 3), ("b", 2)], [("a", 3), ("b", 2), ("often", 2)]]
